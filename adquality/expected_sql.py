@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PACKAGES = ["adquality.operators", "adquality.plans", "adquality.sources"]
+PACKAGES = ["adquality.operators", "adquality.plans", "adquality.sources", "adquality.streaming"]
 
 
 def statements() -> dict[str, str]:
