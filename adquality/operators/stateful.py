@@ -40,37 +40,62 @@ def period_starts(seconds: np.ndarray, period: int = PERIOD_SECONDS) -> np.ndarr
 
 
 def _period_mapper(period: int):
-    """The per-user pandas function; self-contained so Python workers need only numpy and pandas."""
+    """Per-partition function over (uid, timestamp) rows sorted by uid and time.
 
-    def starts(pdf):
+    A user's rows may span Arrow batches, so the last user of each batch is held
+    back and joined to the next batch. Self-contained so Python workers need
+    only numpy and pandas.
+    """
+
+    def assign(pdf):
         import numpy as np
         import pandas as pd
 
-        ts = np.sort(pdf["timestamp"].to_numpy(dtype=np.int64))
+        uid = pdf["uid"].to_numpy()
+        ts = pdf["timestamp"].to_numpy(dtype=np.int64)
         out = np.empty(len(ts), dtype=np.int64)
-        i = 0
-        while i < len(ts):
-            j = int(np.searchsorted(ts, ts[i] + period, side="left"))
-            out[i:j] = ts[i]
-            i = j
-        return pd.DataFrame({"uid": pdf["uid"].iloc[0], "timestamp": ts, "period_start": out})
+        bounds = np.flatnonzero(uid[1:] != uid[:-1]) + 1
+        for lo, hi in zip(np.concatenate([[0], bounds]), np.concatenate([bounds, [len(ts)]])):
+            i = lo
+            while i < hi:
+                j = lo + int(np.searchsorted(ts[lo:hi], ts[i] + period, side="left"))
+                out[i:j] = ts[i]
+                i = j
+        return pd.DataFrame({"uid": uid, "timestamp": ts, "period_start": out})
+
+    def run(batches):
+        import pandas as pd
 
-    return starts
+        held = None
+        for pdf in batches:
+            if held is not None:
+                pdf = pd.concat([held, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            last = pdf["uid"].iloc[-1]
+            tail = (pdf["uid"] == last).to_numpy()
+            held = pdf[tail]
+            if (~tail).any():
+                yield assign(pdf[~tail].reset_index(drop=True))
+        if held is not None and not held.empty:
+            yield assign(held.reset_index(drop=True))
+
+    return run
 
 
 def assign_periods(clicks: DataFrame, period: int = PERIOD_SECONDS) -> DataFrame:
     """Adds ``period_start`` to every click with a non-null uid.
 
     The distinct (uid, second) pairs are aggregated first, with partial
-    aggregation, so a user's Python group holds at most one row per second of
-    the span however many clicks the user sends; the result is joined back on
-    (uid, timestamp).
+    aggregation, so a user contributes at most one row per second of the span
+    however many clicks they send. Those pairs are hash-partitioned by uid and
+    sorted, and one pandas pass per partition walks each user's period chain;
+    the result is joined back on (uid, timestamp).
     """
     events = clicks.where(F.col("uid").isNotNull())
     seconds = events.select("uid", "timestamp").distinct()
-    mapping = seconds.groupBy("uid").applyInPandas(
-        _period_mapper(period), "uid string, timestamp long, period_start long"
-    )
+    ordered = seconds.repartition("uid").sortWithinPartitions("uid", "timestamp")
+    mapping = ordered.mapInPandas(_period_mapper(period), "uid string, timestamp long, period_start long")
     return events.join(mapping, ["uid", "timestamp"])
 
 

@@ -10,6 +10,8 @@ reason instead of stopping the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +45,13 @@ def role_of(topic: Column) -> Column:
     return expr
 
 
-def _json_kind(field: Column) -> Column:
-    """``missing``, ``null``, ``string``, ``number`` or ``other`` for a variant field."""
-    kind = F.schema_of_variant(field)
-    number = kind.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | kind.startswith("DECIMAL")
+def _json_kind(field: Column, type_name: Column) -> Column:
+    """``missing``, ``null``, ``string``, ``number`` or ``other`` for a variant field and its type name."""
+    number = type_name.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | type_name.startswith("DECIMAL")
     return (
         F.when(field.isNull(), "missing")
-        .when(kind == "VOID", "null")
-        .when(kind == "STRING", "string")
+        .when(type_name == "VOID", "null")
+        .when(type_name == "STRING", "string")
         .when(number, "number")
         .otherwise("other")
     )
@@ -65,14 +66,14 @@ def _parsed(records: DataFrame) -> DataFrame:
     df = df.withColumn("_object", F.coalesce(is_object, F.lit(False)))
     for name in EVENT_FIELDS:
         df = df.withColumn(f"_{name}", F.try_variant_get(F.col("_json"), f"$.{name}", "variant"))
-    return df
+    # Each field's type name is computed once, in its own projection, and read by every test below.
+    df = df.select("*", *[F.schema_of_variant(F.col(f"_{n}")).alias(f"_type_{n}") for n in EVENT_FIELDS])
+    return df.select("*", *[_json_kind(F.col(f"_{n}"), F.col(f"_type_{n}")).alias(f"_kind_{n}") for n in EVENT_FIELDS])
 
 
 def _field_text(name: str) -> Column:
     """A JSON string as is, a number as its JSON text, anything else null."""
-    field = F.col(f"_{name}")
-    kind = _json_kind(field)
-    return F.when(kind.isin("string", "number"), F.try_variant_get(field, "$", "string"))
+    return F.when(F.col(f"_kind_{name}").isin("string", "number"), F.try_variant_get(F.col(f"_{name}"), "$", "string"))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     number beyond the epoch-second range).
     """
     df = _parsed(records)
-    kinds = {name: _json_kind(F.col(f"_{name}")) for name in EVENT_FIELDS}
+    kinds = {name: F.col(f"_kind_{name}") for name in EVENT_FIELDS}
     missing = None
     for name in EVENT_FIELDS:
         bad = ~kinds[name].isin("string", "number")
@@ -105,7 +106,24 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("_text").alias("value"),
         reason.alias("reason"),
     )
-    return out.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    out = out.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    return observe_decoding(out)
+
+
+def observe_decoding(decoded: DataFrame) -> DataFrame:
+    """Attaches metrics counting decoded records and each quarantine reason.
+
+    The metrics appear in the query's observed metrics (streaming progress
+    included). The node also keeps later filters on ``reason`` above the
+    decoding, so the JSON parse runs once per record instead of once per
+    reference to it.
+    """
+    reason = F.col("reason")
+    return decoded.observe(
+        f"topic_decoding_{uuid.uuid4().hex[:8]}",
+        F.count_if(reason.isNull()).alias("decoded"),
+        *[F.count_if(reason == r).alias(r) for r in (MALFORMED, MISSING_FIELD, BAD_TIMESTAMP)],
+    )
 
 
 def decoded_events(decoded: DataFrame) -> DataFrame:
@@ -136,16 +154,16 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     """
     df = _parsed(records)
     field = F.col("_timestamp")
-    kind = _json_kind(field)
+    kind = F.col("_kind_timestamp")
     as_text = F.try_variant_get(field, "$", "string")
     seconds = (
         F.when(kind == "number", F.try_variant_get(field, "$", "bigint"))
         .when((kind == "string") & as_text.rlike("^-?[0-9]+$"), as_text.try_cast("bigint"))
     )
-    out = df.where(F.col("_object")).select(
-        *RECORD_ID,
+    out = df.select(
+        *RECORD_ID, "_object",
         *[_field_text(name).alias(name) for name in EVENT_FIELDS if name != "timestamp"],
         seconds.alias("timestamp"),
-    )
-    out = out.where(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    ).observe(f"envelope_decoding_{uuid.uuid4().hex[:8]}", F.count_if(F.col("_object")).alias("objects"))
+    out = out.where(F.col("_object")).where(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_seconds("timestamp"))
     return out.select(*RECORD_ID, *EVENT_FIELDS, "event_time")

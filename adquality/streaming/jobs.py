@@ -101,19 +101,30 @@ def stream_ctr(spark: SparkSession, tables: str, delay: str = DELAY) -> DataFram
 
 def _click_job(replay: Replay, clicks: DataFrame, displays: DataFrame, blocklist: DataFrame,
                order=rules.ORDER) -> None:
-    """The main job's outputs: a fraud log per rule and CTR raw and cleaned."""
+    """The main job's outputs: the fraud log of each rule and CTR raw and cleaned.
+
+    Two queries: one writes every rule's fraud events, partitioned by
+    ``detector`` so each rule has its own folder; the other writes both CTR
+    stages partitioned by ``stage``. The chain's stateful operators run once per
+    query instead of once per output.
+    """
     chain = cleaning.clean_click_chain(clicks, blocklist, order=order)
-    replay.output("fraud_blocked_ip", chain.blocked.drop("event_time"))
-    replay.output("fraud_too_many_clicks", chain.bursts.drop("window", "event_time"))
-    replay.output("fraud_too_many_ips", chain.many_ips.drop("window", "event_time"))
-    replay.output("ctr_raw", ctr.ctr_by_key(clicks, displays).select(*CTR_COLUMNS))
-    replay.output("ctr_cleaned", ctr.ctr_by_key(chain.clean, displays, click_time_col="window").select(*CTR_COLUMNS))
+    carried = [c for c in clicks.columns if c != "event_time"]
+    frauds = [
+        chain.blocked.select(F.lit("blocked_ip").alias("detector"), *carried),
+        chain.bursts.select(F.lit("too_many_clicks").alias("detector"), *carried),
+        chain.many_ips.select(F.lit("too_many_ips").alias("detector"), *carried),
+    ]
+    replay.output("frauds", frauds[0].unionByName(frauds[1]).unionByName(frauds[2]), partition_by=["detector"])
+    raw = ctr.ctr_by_key(clicks, displays).select(F.lit("raw").alias("stage"), *CTR_COLUMNS)
+    cleaned = ctr.ctr_by_key(chain.clean, displays, click_time_col="window").select(
+        F.lit("cleaned").alias("stage"), *CTR_COLUMNS
+    )
+    replay.output("ctr", raw.unionByName(cleaned), partition_by=["stage"])
 
 
 def _both_stages(replay: Replay) -> DataFrame:
-    raw = replay.read("ctr_raw").select(F.lit("raw").alias("stage"), *CTR_COLUMNS)
-    cleaned = replay.read("ctr_cleaned").select(F.lit("cleaned").alias("stage"), *CTR_COLUMNS)
-    return raw.unionByName(cleaned)
+    return replay.read("ctr").select("stage", *CTR_COLUMNS)
 
 
 def stream_ctr_cleaned(spark: SparkSession, tables: str, delay: str = DELAY) -> DataFrame:

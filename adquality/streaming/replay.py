@@ -7,8 +7,9 @@ every available file (``availableNow``) and stops; closing then writes one
 far-future sentinel event per input into the control folders and runs the same
 queries again from their checkpoints. The sentinel moves the watermark past
 every real window, so they close and are emitted once; the sentinel's own rows
-are removed when outputs are read. The second run is a real restart, so every
-replay also exercises recovery from the checkpoints.
+are removed when outputs are read. The second run is a real restart from the
+checkpoints. When the whole input fits one micro-batch, the sentinels are
+staged first and one run does both.
 """
 
 from __future__ import annotations
@@ -97,14 +98,30 @@ class Replay:
             progress.extend(q.recentProgress)
         return progress
 
-    def close(self) -> list[dict]:
-        """Writes the sentinels and restarts every query from its checkpoint."""
+    def stage_sentinels(self) -> None:
         for name, (control, sentinel) in self._controls.items():
             sentinel().write.mode("errorifexists").parquet(f"{control}/sentinel")
+
+    def close(self) -> list[dict]:
+        """Writes the sentinels and restarts every query from its checkpoint."""
+        self.stage_sentinels()
         return self.run()
 
-    def replay(self) -> list[dict]:
-        return self.run() + self.close()
+    def replay(self, restart: bool | None = None) -> list[dict]:
+        """Streams the tables to the end and closes every window.
+
+        Without a per-trigger file limit the first micro-batch takes every
+        available file, so the sentinels can be staged before the only run:
+        the batch after it closes the windows. With a limit, or when
+        ``restart`` is set, the tables are streamed first and the sentinels
+        follow in a second run restarted from the checkpoints.
+        """
+        if restart is None:
+            restart = self.max_files is not None
+        if restart:
+            return self.run() + self.close()
+        self.stage_sentinels()
+        return self.run()
 
     def read(self, name: str, fmt: str = "parquet", schema: StructType | None = None, **options: str) -> DataFrame:
         """An output as a batch frame, without sentinel rows."""
