@@ -176,11 +176,8 @@ def ctr_by_minute(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ctr_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
-    clicks, displays, blocklist = _clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables)
-    return approx.ctr_quantiles_approx({
-        "raw": cleaning.ctr_by_user(clicks, displays),
-        "cleaned": cleaning.ctr_cleaned(clicks, displays, blocklist),
-    })
+    stages = cleaning.ctr_raw_and_cleaned(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
+    return approx.ctr_quantiles_approx(stages, cleaning.STAGES)
 
 
 # ---------------------------------------------------------------- verdicts and monitoring
@@ -354,10 +351,9 @@ def sink_fraud_text(spark: SparkSession, tables: str) -> DataFrame:
 
 def sink_ctr_text(spark: SparkSession, tables: str) -> DataFrame:
     """Raw and cleaned CTR written as bare text lines, one output per stage, and read back."""
-    clicks, displays, blocklist = _clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables)
+    stages = cleaning.ctr_raw_and_cleaned(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
     out = f"{run_folder(spark, 'sink_ctr_text')}/ctr"
-    sinks.write_ctr_text({"raw": cleaning.ctr_by_user(clicks, displays),
-                          "cleaned": cleaning.ctr_cleaned(clicks, displays, blocklist)}, out)
+    sinks.write_ctr_text(stages, out)
     return sinks.read_ctr_text(spark, out)
 
 

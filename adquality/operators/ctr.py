@@ -57,13 +57,49 @@ def ctr_by_key(clicks: DataFrame, displays: DataFrame, keys: Sequence[str] = ("u
     return both.select(*keys, "window_start", "clicks", "displays", ratio("clicks", "displays").alias("ctr"), *extra)
 
 
-def mean_ctr(ctr_frames: dict[str, DataFrame]) -> DataFrame:
-    """One row per stage: ``n_rows`` and the unweighted mean of ``ctr`` (null when empty)."""
-    stages = [(name, i) for i, name in enumerate(ctr_frames)]
-    parts = [df.select(F.lit(name).alias("stage"), "ctr") for name, df in ctr_frames.items()]
-    values = parts[0]
+def ctr_stages(stages: dict[str, DataFrame], displays: DataFrame, keys: Sequence[str] = ("uid",),
+               window_seconds: int = CTR_WINDOW_SECONDS, time_col: str = "event_time",
+               stage_time_cols: dict[str, str] | None = None) -> DataFrame:
+    """CTR of several click sets (``stage`` -> clicks) against the same displays, in one pass.
+
+    Every click set and the displays are tagged and counted in a single
+    aggregation, so the displays are read and shuffled once however many
+    stages there are; the stages are then split out with ``explode``.
+    Output: ``stage``, the keys, ``window_start``, ``clicks``, ``displays``, ``ctr``.
+    """
+    stage_time_cols = stage_time_cols or {}
+
+    def side(df: DataFrame, tag, tcol: str) -> DataFrame:
+        for key in keys:
+            df = df.where(F.col(key).isNotNull())
+        return df.select(*keys, window_key(df, window_seconds, tcol), F.lit(tag).cast("string").alias("_stage"))
+
+    parts = [side(df, name, stage_time_cols.get(name, time_col)) for name, df in stages.items()]
+    tagged = parts[0]
     for part in parts[1:]:
-        values = values.unionByName(part)
+        tagged = tagged.unionByName(part)
+    tagged = tagged.unionByName(side(displays, None, time_col))
+    key = "window" if tagged.isStreaming else "window_start"
+    counts = tagged.groupBy(*keys, key).agg(
+        *[F.count_if(F.col("_stage") == name).alias(f"_n{i}") for i, name in enumerate(stages)],
+        F.count_if(F.col("_stage").isNull()).alias("displays"),
+    )
+    split = counts.withColumn("_s", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("stage"), F.col(f"_n{i}").alias("clicks")) for i, name in enumerate(stages)
+    ])))
+    out = _with_window_start(split.where((F.col("_s.clicks") > 0) & (F.col("displays") > 0)))
+    return out.select(
+        F.col("_s.stage").alias("stage"), *keys, "window_start", F.col("_s.clicks").alias("clicks"), "displays",
+        ratio(F.col("_s.clicks"), F.col("displays")).alias("ctr"),
+    )
+
+
+def mean_ctr(values: DataFrame, stage_names: Sequence[str]) -> DataFrame:
+    """One row per stage of ``values`` (stage, ctr): ``n_rows`` and the unweighted mean of ``ctr``.
+
+    Every name in ``stage_names`` gets a row; the mean is null when a stage is empty.
+    """
+    stages = [(name, i) for i, name in enumerate(stage_names)]
     summary = values.groupBy("stage").agg(F.count("ctr").alias("n_rows"), F.avg("ctr").alias("mean_ctr"))
     spark = values.sparkSession
     all_stages = spark.createDataFrame(stages, "stage string, _pos int")

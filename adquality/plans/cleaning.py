@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adquality.functions.columns import ratio, tumble_start
 from adquality.operators import rules
-from adquality.operators.ctr import ctr_by_key, mean_ctr
+from adquality.operators.ctr import ctr_by_key, ctr_stages, mean_ctr
 from adquality.schema import EVENT_COLUMNS
 
 
@@ -70,9 +70,22 @@ def ctr_cleaned(clicks: DataFrame, displays: DataFrame, blocklist: DataFrame) ->
     return ctr_by_key(clean_clicks(clicks, blocklist), displays, ["uid"])
 
 
+STAGES = ["raw", "cleaned"]
+
+
+def ctr_raw_and_cleaned(clicks: DataFrame, displays: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per-user-minute CTR of all clicks (stage ``raw``) and of the clean clicks (``cleaned``).
+
+    One aggregation counts both click sets against the displays.
+    """
+    stages = {"raw": clicks, "cleaned": clean_click_chain(clicks, blocklist).clean}
+    time_cols = {"cleaned": "window"} if clicks.isStreaming else {}
+    return ctr_stages(stages, displays, stage_time_cols=time_cols)
+
+
 def ctr_before_after(clicks: DataFrame, displays: DataFrame, blocklist: DataFrame) -> DataFrame:
     """The headline: unweighted mean of per-user-minute CTR, raw and cleaned."""
-    return mean_ctr({"raw": ctr_by_user(clicks, displays), "cleaned": ctr_cleaned(clicks, displays, blocklist)})
+    return mean_ctr(ctr_raw_and_cleaned(clicks, displays, blocklist), STAGES)
 
 
 # ---------------------------------------------------------------- lossless variant

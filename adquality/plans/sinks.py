@@ -49,10 +49,12 @@ def ctr_lines(ctr: DataFrame) -> DataFrame:
     return ctr.select(double_text("ctr").alias("line"))
 
 
-def write_ctr_text(stages: dict[str, DataFrame], folder: str) -> None:
-    """Writes each stage to ``folder/stage=<name>``; fails when that output already exists."""
-    for stage, ctr in stages.items():
-        ctr_lines(ctr).write.mode("errorifexists").text(f"{folder.rstrip('/')}/stage={stage}")
+def write_ctr_text(ctr: DataFrame, folder: str) -> None:
+    """Writes the CTR rows of each ``stage`` to ``folder/stage=<name>`` in one job.
+
+    Fails, before writing anything, when the output already exists.
+    """
+    ctr.select("stage", double_text("ctr").alias("line")).write.mode("errorifexists").partitionBy("stage").text(folder)
 
 
 def read_ctr_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,11 +116,8 @@ def _click_job(replay: Replay, clicks: DataFrame, displays: DataFrame, blocklist
         chain.many_ips.select(F.lit("too_many_ips").alias("detector"), *carried),
     ]
     replay.output("frauds", frauds[0].unionByName(frauds[1]).unionByName(frauds[2]), partition_by=["detector"])
-    raw = ctr.ctr_by_key(clicks, displays).select(F.lit("raw").alias("stage"), *CTR_COLUMNS)
-    cleaned = ctr.ctr_by_key(chain.clean, displays, click_time_col="window").select(
-        F.lit("cleaned").alias("stage"), *CTR_COLUMNS
-    )
-    replay.output("ctr", raw.unionByName(cleaned), partition_by=["stage"])
+    stages = ctr.ctr_stages({"raw": clicks, "cleaned": chain.clean}, displays, stage_time_cols={"cleaned": "window"})
+    replay.output("ctr", stages.select("stage", *CTR_COLUMNS), partition_by=["stage"])
 
 
 def _both_stages(replay: Replay) -> DataFrame:

@@ -22,12 +22,13 @@ def test_double_text_matches_jvm_format(spark):
 
 
 def test_ctr_text_fails_when_output_exists(spark, small_tables, folder):
-    ctr = jobs.ctr_by_user(spark, small_tables)
-    sinks.write_ctr_text({"raw": ctr}, folder)
-    back = sinks.read_ctr_text(spark, folder)
+    ctr = jobs.ctr_by_user(spark, small_tables).select(F.lit("raw").alias("stage"), "*")
+    out = f"{folder}/ctr"
+    sinks.write_ctr_text(ctr, out)
+    back = sinks.read_ctr_text(spark, out)
     assert sorted(float(r["line"]) for r in back.collect()) == sorted(r["ctr"] for r in ctr.collect())
     with pytest.raises(Exception):
-        sinks.write_ctr_text({"raw": ctr}, folder)
+        sinks.write_ctr_text(ctr, out)
 
 
 def test_fraud_text_replaces_its_output(spark, small_tables, folder):
