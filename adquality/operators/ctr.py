@@ -97,11 +97,14 @@ def ctr_stages(stages: dict[str, DataFrame], displays: DataFrame, keys: Sequence
 def mean_ctr(values: DataFrame, stage_names: Sequence[str]) -> DataFrame:
     """One row per stage of ``values`` (stage, ctr): ``n_rows`` and the unweighted mean of ``ctr``.
 
-    Every name in ``stage_names`` gets a row; the mean is null when a stage is empty.
+    A single global aggregation computes every stage's count and mean, and
+    ``stack`` turns them into rows, so every name in ``stage_names`` gets a row
+    (with a null mean when the stage is empty) without a join or a sort.
     """
-    stages = [(name, i) for i, name in enumerate(stage_names)]
-    summary = values.groupBy("stage").agg(F.count("ctr").alias("n_rows"), F.avg("ctr").alias("mean_ctr"))
-    spark = values.sparkSession
-    all_stages = spark.createDataFrame(stages, "stage string, _pos int")
-    out = all_stages.join(summary, "stage", "left").orderBy("_pos")
-    return out.select("stage", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "mean_ctr")
+    stage = F.col("stage")
+    aggs = []
+    for i, name in enumerate(stage_names):
+        aggs.append(F.count_if(stage == name).alias(f"n{i}"))
+        aggs.append(F.avg(F.when(stage == name, F.col("ctr"))).alias(f"m{i}"))
+    rows = ", ".join(f"'{name}', n{i}, m{i}" for i, name in enumerate(stage_names))
+    return values.agg(*aggs).selectExpr(f"stack({len(stage_names)}, {rows}) as (stage, n_rows, mean_ctr)")

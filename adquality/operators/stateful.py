@@ -42,43 +42,37 @@ def period_starts(seconds: np.ndarray, period: int = PERIOD_SECONDS) -> np.ndarr
 def _period_mapper(period: int):
     """Per-partition function over (uid, timestamp) rows sorted by uid and time.
 
-    A user's rows may span Arrow batches, so the last user of each batch is held
-    back and joined to the next batch. Self-contained so Python workers need
-    only numpy and pandas.
+    The walk carries only the current user and period start from one Arrow
+    batch to the next, so memory stays at one batch however many rows a user
+    has. Self-contained so Python workers need only numpy and pandas.
     """
 
-    def assign(pdf):
-        import numpy as np
-        import pandas as pd
-
-        uid = pdf["uid"].to_numpy()
-        ts = pdf["timestamp"].to_numpy(dtype=np.int64)
-        out = np.empty(len(ts), dtype=np.int64)
-        bounds = np.flatnonzero(uid[1:] != uid[:-1]) + 1
-        for lo, hi in zip(np.concatenate([[0], bounds]), np.concatenate([bounds, [len(ts)]])):
-            i = lo
-            while i < hi:
-                j = lo + int(np.searchsorted(ts[lo:hi], ts[i] + period, side="left"))
-                out[i:j] = ts[i]
-                i = j
-        return pd.DataFrame({"uid": uid, "timestamp": ts, "period_start": out})
-
     def run(batches):
+        import numpy as np
         import pandas as pd
 
-        held = None
+        current_uid, current_start = None, None
         for pdf in batches:
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
             if pdf.empty:
                 continue
-            last = pdf["uid"].iloc[-1]
-            tail = (pdf["uid"] == last).to_numpy()
-            held = pdf[tail]
-            if (~tail).any():
-                yield assign(pdf[~tail].reset_index(drop=True))
-        if held is not None and not held.empty:
-            yield assign(held.reset_index(drop=True))
+            uid = pdf["uid"].to_numpy()
+            ts = pdf["timestamp"].to_numpy(dtype=np.int64)
+            out = np.empty(len(ts), dtype=np.int64)
+            bounds = np.flatnonzero(uid[1:] != uid[:-1]) + 1
+            for lo, hi in zip(np.concatenate([[0], bounds]), np.concatenate([bounds, [len(ts)]])):
+                seconds = ts[lo:hi]
+                i = 0
+                if uid[lo] == current_uid:
+                    i = int(np.searchsorted(seconds, current_start + period, side="left"))
+                    out[lo:lo + i] = current_start
+                else:
+                    current_uid = uid[lo]
+                while i < len(seconds):
+                    current_start = int(seconds[i])
+                    j = int(np.searchsorted(seconds, current_start + period, side="left"))
+                    out[lo + i:lo + j] = current_start
+                    i = j
+            yield pd.DataFrame({"uid": uid, "timestamp": ts, "period_start": out})
 
     return run
 

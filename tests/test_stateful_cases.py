@@ -52,3 +52,16 @@ def test_stream_in_micro_batches(spark, folder):
     q.awaitTermination()
     flagged = sorted(r["timestamp"] - T0 for r in spark.table("overflow_cases").collect())
     assert flagged == [t for _, t, _, f in STEPS if f]
+
+
+def test_period_walk_across_arrow_batches(spark):
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rng = random.Random(11)
+        rows = [(f"u{rng.randrange(2)}", rng.randrange(2000), f"10.0.0.{rng.randrange(13)}") for _ in range(900)]
+        clicks = events(spark, [(u, t, ip, "i") for u, t, ip in rows])
+        got = {r["seq"] for r in stateful.ip_overflow(clicks).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert got == _loop([(u, t, i, ip) for i, (u, t, ip) in enumerate(rows)])
