@@ -171,6 +171,11 @@ def ctr_by_ip(spark: SparkSession, tables: str) -> DataFrame:
     return ctr.ctr_by_key(_clicks(spark, tables), _displays(spark, tables), ["ip"])
 
 
+def ctr_by_impression(spark: SparkSession, tables: str) -> DataFrame:
+    """CTR per impression id and minute: impressions clicked more often than shown stand out."""
+    return ctr.ctr_by_key(_clicks(spark, tables), _displays(spark, tables), ["impressionId"])
+
+
 def ctr_by_minute(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.ctr_by_minute(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
 
@@ -287,6 +292,10 @@ def users_per_ip(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.users_per_ip(_clicks(spark, tables), _displays(spark, tables))
 
 
+def blocklist_hits_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    return profiling.blocklist_hits_by_source(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
+
+
 def burst_threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.burst_threshold_sweep(blocked_ip_clean(spark, tables))
 

@@ -127,6 +127,28 @@ def users_per_ip(clicks: DataFrame, displays: DataFrame, lan_users: int = LAN_US
     return agg.withColumn("over_lan_limit", F.col("n_users") > lan_users)
 
 
+def blocklist_hits_by_source(clicks: DataFrame, displays: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """Per blocklist source: listed addresses, how many were seen, and the clicks and displays they sent.
+
+    Traffic is reduced to counts per address before it meets the (small) list,
+    so only one row per address is joined.
+    """
+    tagged = clicks.select("ip", F.lit(True).alias("_click")).unionByName(
+        displays.select("ip", F.lit(False).alias("_click"))
+    ).where(F.col("ip").isNotNull())
+    per_ip = tagged.groupBy("ip").agg(
+        F.count_if("_click").alias("clicks"), F.count_if(~F.col("_click")).alias("displays")
+    )
+    listed = blocklist.where(F.col("ip").isNotNull()).select("source", "ip").distinct()
+    joined = listed.join(per_ip, "ip", "left")
+    return joined.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_addresses"),
+        F.count("clicks").alias("n_seen"),
+        F.coalesce(F.sum("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
+        F.coalesce(F.sum("displays"), F.lit(0)).cast("bigint").alias("displays"),
+    )
+
+
 BURST_SWEEP_WINDOWS = [2, 5, 10]
 BURST_SWEEP_LIMITS = list(range(2, 11))
 IP_SWEEP_LIMITS = list(range(1, 11))

@@ -15,7 +15,7 @@ STEPS = [(1, t, f"p{t}", False) for t in range(10)] + [
 
 
 def _loop(rows, max_ips=10, period=60):
-    """Reference loop over (uid, ts, seq, ip) rows, in (timestamp, seq) order per user."""
+    """A plain loop over (uid, ts, seq, ip) rows, in (timestamp, seq) order per user."""
     out, states = set(), {}
     for uid, ts, seq, ip in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
         st = states.setdefault(uid, stateful.OverflowState())
