@@ -1,9 +1,12 @@
 """The stateful many-address rule as a streaming operator.
 
-Per user, state holds the current period start and the stored addresses. Each
-micro-batch's rows for a user are sorted by (timestamp, seq) and judged in
-order; the state is dropped when a click at or after the period end starts a
-new period, or by an event-time timeout once the watermark passes the end.
+Per user, state holds the current period start, the stored addresses and the
+clicks not yet judged. Clicks wait in state until the watermark passes their
+time; then no earlier click can still arrive, and they are judged in
+(timestamp, seq) order. The result therefore equals the batch rule however the
+stream is cut into micro-batches, as long as the watermark delay covers the
+lateness of the input. A user's state is dropped once nothing is pending and
+the watermark has passed the end of the period.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from adquality.operators.stateful import MAX_IPS, PERIOD_SECONDS
 from adquality.schema import EVENT_COLUMNS
 
 OUTPUT_SCHEMA = "seq long, eventType string, uid string, timestamp long, ip string, impressionId string, period_start long"
-STATE_SCHEMA = "period_start long, ips string"
+STATE_SCHEMA = "period_start long, ips string, pending string"
+COLUMNS = ["seq", "eventType", "uid", "timestamp", "ip", "impressionId"]
 
 
 def _overflow_step(max_ips: int, period: int):
@@ -27,34 +31,39 @@ def _overflow_step(max_ips: int, period: int):
         import pandas as pd
 
         columns = ["seq", "eventType", "uid", "timestamp", "ip", "impressionId"]
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame({c: [] for c in [*columns, "period_start"]})
-            return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["timestamp", "seq"], kind="stable")
         if state.exists:
-            start, stored = state.get
-            stored = json.loads(stored)
+            start, stored, pending = state.get
+            stored, pending = json.loads(stored), json.loads(pending)
         else:
-            start, stored = None, []
-        flagged, starts = [], []
-        for ts, ip in zip(rows["timestamp"].tolist(), rows["ip"].tolist()):
+            start, stored, pending = None, [], []
+        if not state.hasTimedOut:
+            for pdf in batches:
+                pending.extend(list(zip(*(pdf[c].tolist() for c in columns))))
+        watermark = state.getCurrentWatermarkMs()
+        ready = sorted((r for r in pending if r[3] * 1000 < watermark), key=lambda r: (r[3], r[0]))
+        pending = [r for r in pending if r[3] * 1000 >= watermark]
+        flagged = []
+        for row in ready:
+            ts, ip = row[3], row[4]
             if start is None or ts >= start + period:
                 start, stored = ts, []
             if ip in stored:
-                flagged.append(False)
-            elif len(stored) < max_ips:
+                continue
+            if len(stored) < max_ips:
                 stored.append(ip)
-                flagged.append(False)
             else:
-                flagged.append(True)
-            starts.append(start)
-        rows = rows.assign(period_start=starts)
-        state.update((int(start), json.dumps(stored)))
-        deadline = (int(start) + period) * 1000
-        watermark = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(deadline, watermark + 1))
-        yield rows[pd.Series(flagged, index=rows.index)][[*columns, "period_start"]]
+                flagged.append([*row, start])
+        if pending:
+            state.update((start, json.dumps(stored), json.dumps(pending)))
+            state.setTimeoutTimestamp(max(min(r[3] for r in pending) * 1000, watermark + 1))
+        elif start is not None and (start + period) * 1000 > watermark:
+            state.update((start, json.dumps(stored), "[]"))
+            state.setTimeoutTimestamp((start + period) * 1000)
+        elif state.exists or start is not None:
+            state.remove()
+        yield pd.DataFrame(flagged, columns=[*columns, "period_start"]).astype(
+            {"seq": "int64", "timestamp": "int64", "period_start": "int64"}
+        )
 
     return step
 

@@ -65,3 +65,26 @@ def test_period_walk_across_arrow_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
     assert got == _loop([(u, t, i, ip) for i, (u, t, ip) in enumerate(rows)])
+
+
+def test_stream_equals_batch_when_rows_arrive_out_of_order(spark, folder):
+    rng = random.Random(5)
+    rows = [(f"u{rng.randrange(3)}", rng.randrange(300), f"10.0.0.{rng.randrange(14)}") for _ in range(400)]
+    data = [(i, "click", u, T0 + t, ip, "i") for i, (u, t, ip) in enumerate(rows)]
+    rng.shuffle(data)
+    src = f"{folder}/shuffled"
+    for b in range(4):
+        spark.createDataFrame(data[b::4], CAPTURE_SCHEMA).coalesce(1).write.parquet(f"{src}/batch={b}")
+    end = [(10**9, "click", "zz-end", T0 + 10**6, "x", "i")]
+    stream = spark.readStream.schema(CAPTURE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    q = (live.stream_ip_overflow(with_event_time(stream, "1000 seconds")).writeStream.format("memory")
+         .queryName("overflow_shuffled").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    spark.createDataFrame(end, CAPTURE_SCHEMA).write.parquet(f"{src}/batch=9")
+    q = (live.stream_ip_overflow(with_event_time(stream, "1000 seconds")).writeStream.format("memory")
+         .queryName("overflow_shuffled_2").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.table("overflow_shuffled").count() == 0
+    got = {r["seq"] for r in spark.table("overflow_shuffled_2").collect()}
+    assert got == _loop([(u, t, i, ip) for i, (u, t, ip) in enumerate(rows)])
