@@ -45,8 +45,12 @@ class Output:
 class Replay:
     """Streams finished tables through a job's streaming queries."""
 
-    def __init__(self, spark: SparkSession, job: str, max_files_per_trigger: int | None = None):
+    def __init__(self, spark: SparkSession, job: str, max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None):
+        """``state_partitions`` fixes the shuffle and state-store partitions of the queries
+        (recorded in their checkpoints); by default, the cluster's parallelism."""
         self.spark = spark
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
         self.base = run_folder(spark, job)
         self.run_id = os.path.basename(self.base.rstrip("/"))[:12]
         self.max_files = max_files_per_trigger
@@ -84,7 +88,15 @@ class Replay:
             writer = writer.option(key, value)
         if out.partition_by:
             writer = writer.partitionBy(*out.partition_by)
-        return writer.start()
+        # A query copies the session's settings when it starts, so the caller's
+        # value is restored right after.
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, previous)
 
     def query_name(self, output: str) -> str:
         return f"{output}_{self.run_id}"
