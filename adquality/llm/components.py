@@ -1,0 +1,40 @@
+"""Connected components of links between any sortable ids, by alternating stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adquality.llm.common import saved
+
+
+def with_least(links: DataFrame) -> DataFrame:
+    """``links`` (node, other) with the least of each node's others and the node itself."""
+    least = links.groupBy("node").agg(F.min("other").alias("least"))
+    least = least.select(F.col("node").alias("_node"), F.least("node", "least").alias("least"))
+    return links.join(least, F.col("node") == F.col("_node")).drop("_node")
+
+
+def connected_components(links: DataFrame, job: str) -> DataFrame:
+    """``node`` and ``root``, the least node it is connected with, from ``links`` (node, root).
+
+    Each round ties a node's larger neighbours to its least one, then its smaller
+    neighbours too; the number of rounds grows with the logarithm of the longest
+    path. Every round is written to the shared folder, so plans stay short.
+    Nodes without links don't appear, and roots point to themselves.
+    """
+    stars = saved(links.where("node != root").selectExpr("greatest(node, root) node", "least(node, root) root").distinct(), job)
+    state = None
+    while True:
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).head()
+        if now == state:
+            break
+        state = now
+        both = stars.select("node", F.col("root").alias("other")).union(stars.select("root", "node"))
+        large = with_least(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
+        small = with_least(large.where("node != other").distinct())
+        tied = small.select("node", F.col("least").alias("root")).union(
+            small.where("other != least").select("other", "least")
+        )
+        stars = saved(tied.where("node != root").distinct(), job)
+    return stars.union(stars.select(F.col("root").alias("node"), "root").distinct())
