@@ -146,14 +146,12 @@ def with_copies(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
         decide, "unit long, source_size long, target double, copies long"
     )
     name = unused_name(docs, "unit")
-    return (
-        docs.withColumn(name, unit)
-        .join(decided.select(F.col("unit").alias("_unit"), "source_size", "target", "copies"), F.col(name) == F.col("_unit"))
-        .select(
-            *(docs[f"`{c}`"] for c in docs.columns),
-            F.struct(word_count(docs["text"]).alias("size"), "source_size", "target", "copies").alias("mix"),
-        )
+    sized = docs.withColumn(name, unit).withColumn("mix", word_count(F.col("text")))
+    decided = decided.select(F.col("unit").alias("_unit"), *(F.col(c).alias(f"_{c}") for c in ("source_size", "target", "copies")))
+    mixed = F.struct(
+        F.col("mix").alias("size"), F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), F.col("_copies").alias("copies")
     )
+    return sized.join(decided, F.col(name) == F.col("_unit")).withColumn("mix", mixed).select(*(f"`{c}`" for c in docs.columns), "mix")
 
 
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:

@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adquality.llm.common import encoded, read_table, saved, unused_name
@@ -40,7 +40,7 @@ class Likeness:
     words: int = 5
     percent: int = 80
     common_keys: int = 50_000
-    common_from: int = 100
+    common_from: int = 25
     tile: int = 512
 
     def enough(self, overlap: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -68,7 +68,15 @@ def shingles(text: bytes, words: int) -> np.ndarray:
     for offset in range(width):
         mixed = (mixed ^ hashes[offset : offset + places]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)
+    mixed.sort()
+    return mixed[np.append(True, mixed[1:] != mixed[:-1])]
+
+
+def among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which hashes are in ``known``, which is in rising order."""
+    if not len(known):
+        return np.zeros(len(hashes), bool)
+    return known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes
 
 
 def bitmap(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -201,12 +209,16 @@ def linked(like: Likeness, sizes: np.ndarray, bits: list[np.ndarray], check: Cal
 
 
 def key_batches(like: Likeness):
-    """The first shingles of each document's set in order of their hashes."""
+    """A quarter of each document's first shingles in order of their hashes.
+
+    A common shingle is among them for a fixed share of the documents that have
+    it, so they are enough to rank shingles by frequency.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text, like.words) for text in encoded(batch.column(0).to_pylist())]
-            found = [one[: like.prefix(len(one))] for one in found if len(one)]
+            found = [one[: -(-like.prefix(len(one)) // 4)] for one in found if len(one)]
             flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64))], ["key"])
 
@@ -230,7 +242,7 @@ def signatures(docs: DataFrame, like: Likeness, common: np.ndarray, name: str) -
                 if not len(found):
                     rows.append((None, 0, b"", []))
                     continue
-                last = np.isin(found, common)
+                last = among(found, common)
                 keys = np.concatenate([found[~last], found[last]])[: like.prefix(len(found))]
                 bits = bitmap(found, bitmap_bits(len(found), 1))
                 rows.append((xxhash.xxh3_128_digest(found.tobytes()), len(found), bits.tobytes(), keys.view(np.int64)))
@@ -297,13 +309,19 @@ def cluster_links(like: Likeness):
 
 
 def clusters(signed: DataFrame, like: Likeness) -> DataFrame:
-    """``node`` and ``root`` of sets that may link, directly or by others."""
+    """``node`` and ``root`` of sets that may link, directly or by others.
+
+    Most shingles are in one set only. They are dropped while a set is a single
+    long; two sets that share the long at worst give a cluster too many.
+    """
     sets = signed.where("node is not null").groupBy("node").agg(
         F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("keys").alias("keys")
     )
-    keys = sets.select("node", "size", "bits", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select(F.col("key").alias("_key"))
-    grouped = keys.join(shared, F.col("key") == F.col("_key")).select("key", "node", "size", "bits")
+    keys = sets.select(F.xxhash64("node").alias("short"), F.explode("keys").alias("key"))
+    shared = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").select("key", "short")
+    grouped = shared.join(sets.withColumn("_short", F.xxhash64("node")), F.col("short") == F.col("_short")).select(
+        "key", "node", "size", "bits"
+    )
     links = grouped.repartition("key").sortWithinPartitions("key").mapInArrow(cluster_links(like), "node binary, root binary")
     return connected_components(links, "similar-clusters")
 
@@ -341,9 +359,8 @@ def exact_links(docs: DataFrame, signed: DataFrame, clustered: DataFrame, like:
         def check(document: int, others: np.ndarray) -> np.ndarray:
             flat = np.concatenate([sets[other] for other in others])
             mine = sets[document]
-            at = np.minimum(np.searchsorted(mine, flat), len(mine) - 1)
             starts = np.cumsum(sizes[others]) - sizes[others]
-            overlap = np.add.reduceat((mine[at] == flat).astype(np.int64), starts)
+            overlap = np.add.reduceat(among(flat, mine).astype(np.int64), starts)
             return like.enough(overlap, sizes[document], sizes[others])
 
         labels = linked(like, sizes, [bitmap(one, bitmap_bits(len(one), 8)) for one in sets], check)
@@ -366,7 +383,7 @@ def with_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         docs.select("text").mapInArrow(key_batches(like), "key long").groupBy("key").count()
         .where(F.col("count") >= like.common_from).orderBy(F.desc("count"), "key").limit(like.common_keys)
     )
-    common = np.array([row.key for row in frequent.collect()], np.int64).view(np.uint64)
+    common = np.sort(np.array([row.key for row in frequent.collect()], np.int64).view(np.uint64))
     name = unused_name(docs, "signature")
     signed = signatures(docs.select("text"), like, common, name).select(f"{name}.*", text_key().alias("text_key"))
     signed = saved(signed.groupBy("text_key", "node").agg(*(F.first(c).alias(c) for c in ("size", "bits", "keys"))), "similar-sets")
@@ -376,7 +393,8 @@ def with_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
         F.col("text_key").alias("_key"),
         F.struct(F.col("size").alias("n_shingles"), F.coalesce("root", "node").alias("class")).alias("likeness"),
     )
-    return docs.join(classed, text_key() == F.col("_key"), "left").drop("_key")
+    keyed = docs.withColumn(name, text_key())
+    return keyed.join(classed, F.col(name) == F.col("_key"), "left").drop(name, "_key")
 
 
 def one_of_each(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:

@@ -47,15 +47,15 @@ class Pieces:
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
         self.words: dict[str, list[int]] = {}
-        self.apart = lru_cache(1 << 20)(self._apart)
+        self.apart = lru_cache(1 << 17)(self._apart)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text of ordinary length.
 
         Pieces don't cross spaces, so the encodings of words are kept and put together.
         """
         if not text or "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
-            return self.library.encode(text)
+            return np.array(self.library.encode(text), np.int32)
         found: list[int] = []
         words = self.words
         for word in text.split(" "):
@@ -63,11 +63,11 @@ class Pieces:
             if ids is None:
                 ids = self.library.encode(word)
                 if len(word) < 40:
-                    if len(words) > 400_000:
+                    if len(words) > 150_000:
                         words.clear()
                     words[word] = ids
             found += ids
-        return found
+        return np.array(found, np.int32)
 
     def _apart(self, left: str, right: str) -> bool:
         """Whether two pieces stay as they are when their joint text is merged: best score first, then leftmost."""
@@ -268,7 +268,7 @@ def giant_ids(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [chunk(row).ids(row.entry, row.leave) for row in batch.itertuples()]
+            ids = [np.array(chunk(row).ids(row.entry, row.leave), np.int32) for row in batch.itertuples()]
             yield pd.DataFrame({"key": batch["key"], "part": batch["part"], "ids": ids})
 
     chunks = saved(texts.mapInPandas(cut, CHUNKS), "subword-chunks")
