@@ -208,6 +208,18 @@ def linked(like: Likeness, sizes: np.ndarray, bits: list[np.ndarray], check: Cal
     return labels
 
 
+def may_link(like: Likeness, left: int, right: int, bits: bytes, bits_: bytes) -> bool:
+    """The test of ``possible`` for just two documents."""
+    low, high = sorted((left, right))
+    if 100 * low < like.percent * high:
+        return False
+    maps = [int.from_bytes(one, "little") for one in (bits, bits_)]
+    width = 8 * min(len(bits), len(bits_))
+    maps = [one & ((1 << width) - 1) | one >> width for one in maps]
+    slack = min(left - maps[0].bit_count(), right - maps[1].bit_count())
+    return bool(like.enough((maps[0] & maps[1]).bit_count() + slack, left, right))
+
+
 def key_batches(like: Likeness):
     """A quarter of each document's first shingles in order of their hashes.
 
@@ -270,8 +282,10 @@ def cluster_links(like: Likeness):
             roots = {root(node) for node in nodes} if len(nodes) < 64 else ()
             if len(roots) == 1:
                 return
-            maps = [np.frombuffer(one, "<u8") for one in bits]
-            labels = linked(like, sizes, maps, None)
+            if len(nodes) == 2:
+                labels = np.array([0, 0 if may_link(like, *sizes.tolist(), *bits) else 1])
+            else:
+                labels = linked(like, sizes, [np.frombuffer(one, "<u8") for one in bits], None)
             firsts: dict[int, bytes] = {}
             for node, label in zip(nodes, labels.tolist()):
                 low, high = sorted((root(firsts.setdefault(label, node)), root(node)))

@@ -281,28 +281,39 @@ def giant_ids(texts: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, model: bytes, chunk_chars: int = 32_768) -> tuple[DataFrame, str]:
-    """``docs`` with a column of each text's SentencePiece ids, and that column's name.
+    """``docs`` with one more column, and that column's name.
 
-    Texts of more than ``chunk_chars`` characters are encoded in chunks of that
-    size; equal ones only once. A null text has null ids, an empty one none.
+    The column is a struct of the text's SentencePiece ``ids`` and
+    ``round_trip``: whether they decode to the text. Texts of more than
+    ``chunk_chars`` characters are encoded in chunks of that size; equal ones
+    only once. A null text has null ids, an empty one none.
     """
-    name = unused_name(docs, "ids")
+    name = unused_name(docs, "tokens")
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decodes(pieces: Pieces, ids: np.ndarray | None, text: str | None) -> bool:
+        return ids is None or pieces.library.decode(ids.tolist()) == text
+
+    # One function encodes and checks, so each task needs one Python worker.
+    @F.pandas_udf("ids array<int>, round_trip boolean")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = pieces_of(model)
         for batch in texts:
-            yield pd.Series([None if text is None else pieces.encode(text) for text in batch], dtype=object)
+            ids = [None if text is None else pieces.encode(text) for text in batch]
+            yield pd.DataFrame({"ids": ids, "round_trip": [decodes(pieces, *pair) for pair in zip(ids, batch)]})
+
+    @F.pandas_udf("boolean")
+    def same(ids: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([decodes(pieces_of(model), *pair) for pair in zip(ids, texts)])
 
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     ordinary = docs.where(~giant).withColumn(name, encode("text"))
     key = F.unhex(F.sha2(F.col("text").cast("binary"), 256))
     texts = docs.where(giant).select(key.alias("key"), "text").dropDuplicates(["key"])
     ids = saved(giant_ids(texts, model, chunk_chars), "subword-ids").toDF("_key", "_ids")
-    giants = docs.where(giant).join(ids, key == F.col("_key")).select(
-        *(f"`{c}`" for c in docs.columns), F.col("_ids").alias(name)
+    giants = docs.where(giant).join(ids, key == F.col("_key")).withColumn(
+        name, F.struct(F.col("_ids").alias("ids"), same("_ids", "text").alias("round_trip"))
     )
-    return ordinary.unionByName(giants), name
+    return ordinary.unionByName(giants.drop("_key", "_ids")), name
 
 
 def decoded(docs: DataFrame, ids: str, model: bytes) -> DataFrame:
@@ -319,13 +330,13 @@ def decoded(docs: DataFrame, ids: str, model: bytes) -> DataFrame:
 
 def token_table(docs: DataFrame, model: str | None = None) -> DataFrame:
     """Columns of ``docs`` without the text, its ids, their number, and whether they decode to the text."""
-    content = model_bytes(model)
-    encoded, name = with_ids(docs, content)
-    return decoded(encoded, name, content).select(
+    encoded, name = with_ids(docs, model_bytes(model))
+    tokens = F.col(name)
+    return encoded.select(
         *(f"`{c}`" for c in docs.columns if c.lower() != "text"),
-        F.greatest(F.size(name), F.lit(0)).alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-        F.col(name).alias("ids"),
+        F.coalesce(F.size(tokens["ids"]), F.lit(0)).alias("n_tokens"),
+        tokens["round_trip"].alias("round_trip"),
+        tokens["ids"].alias("ids"),
     )
 
 
