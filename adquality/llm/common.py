@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +69,21 @@ def class_sample(
     return frame.where(keep)
 
 
-def encoded(texts: Iterable[str | None]) -> list[bytes]:
-    """UTF-8 bytes of each text; a null text is empty."""
-    return [text.encode("utf-8", "replace") if isinstance(text, str) else b"" for text in texts]
+def utf8(texts: pa.Array) -> Iterator[bytes]:
+    """UTF-8 bytes of each text, one at a time, so that a batch is held once; a null text is empty."""
+    for text in texts.cast(pa.binary()):
+        yield text.as_py() or b""
 
 
-def frame_of(columns: dict[str, list]) -> pd.DataFrame:
-    return pd.DataFrame(columns)
+def struct_of(**columns: pa.Array | np.ndarray | list) -> pa.StructArray:
+    """A batch of structs from a batch of each field."""
+    return pa.StructArray.from_arrays([pa.array(values) for values in columns.values()], list(columns))
+
+
+def lists_of(rows: list[np.ndarray | None], kind: pa.DataType) -> pa.ListArray:
+    """A batch of lists, from an array or nothing for each row."""
+    sizes = [0 if row is None else len(row) for row in rows]
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]).astype(np.int32)
+    values = np.concatenate([row for row in rows if row is not None] or [np.zeros(0, kind.to_pandas_dtype())])
+    missing = pa.array([row is None for row in rows])
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind), mask=missing)

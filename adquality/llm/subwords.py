@@ -23,11 +23,12 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import read_table, saved, unused_name
+from adquality.llm.common import lists_of, read_table, saved, struct_of, unused_name
 
 SPACE = "▁"
 State = tuple[int, int]
@@ -294,16 +295,21 @@ def with_ids(docs: DataFrame, model: bytes, chunk_chars: int = 32_768) -> tuple[
         return ids is None or pieces.library.decode(ids.tolist()) == text
 
     # One function encodes and checks, so each task needs one Python worker.
-    @F.pandas_udf("ids array<int>, round_trip boolean")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pieces_of(model)
         for batch in texts:
-            ids = [None if text is None else pieces.encode(text) for text in batch]
-            yield pd.DataFrame({"ids": ids, "round_trip": [decodes(pieces, *pair) for pair in zip(ids, batch)]})
-
-    @F.pandas_udf("boolean")
-    def same(ids: pd.Series, texts: pd.Series) -> pd.Series:
-        return pd.Series([decodes(pieces_of(model), *pair) for pair in zip(ids, texts)])
+            ids, same = [], []
+            for text in (value.as_py() for value in batch):
+                ids.append(None if text is None else pieces.encode(text))
+                same.append(decodes(pieces, ids[-1], text))
+            yield struct_of(ids=lists_of(ids, pa.int32()), round_trip=pa.array(same, pa.bool_()))
+
+    @F.arrow_udf("boolean")
+    def same(ids: pa.Array, texts: pa.Array) -> pa.Array:
+        pieces = pieces_of(model)
+        found = [decodes(pieces, np.asarray(one.values), text.as_py()) for one, text in zip(ids, texts)]
+        return pa.array(found, pa.bool_())
 
     giant = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
     ordinary = docs.where(~giant).withColumn(name, encode("text"))
@@ -319,11 +325,10 @@ def with_ids(docs: DataFrame, model: bytes, chunk_chars: int = 32_768) -> tuple[
 def decoded(docs: DataFrame, ids: str, model: bytes) -> DataFrame:
     """``docs`` with a column ``decoded``: the text that the ids stand for, null for null ids."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(batch: pa.Array) -> pa.Array:
         library = pieces_of(model).library
-        for batch in batches:
-            yield pd.Series([None if one is None else library.decode(one.tolist()) for one in batch], dtype=object)
+        return pa.array([None if one is None else library.decode(one) for one in (value.as_py() for value in batch)], pa.string())
 
     return docs.withColumn("decoded", decode(ids))
 
