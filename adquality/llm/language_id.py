@@ -12,11 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import class_sample, encoded, id_remainder, read_table, unused_name
+from adquality.llm.common import class_sample, id_remainder, read_table, struct_of, unused_name, utf8
 
 UNDETERMINED = "und"
 
@@ -93,8 +93,8 @@ def train(texts: list[str], labels: list[str], settings: Training = Training())
     """A network fitted to ``texts`` by Adam on random windows, equally many of each language."""
     rng = np.random.default_rng(settings.seed)
     languages = sorted(set(labels))
-    samples = [encoded(text for text, label in zip(texts, labels) if label == one and text) for one in languages]
-    samples = [[text.lower() for text in of] or [b" "] for of in samples]
+    samples = [[text.encode().lower() for text, label in zip(texts, labels) if label == one and text] for one in languages]
+    samples = [of or [b" "] for of in samples]
     shape = (256, settings.filters)
     net = ByteConvNet(
         languages,
@@ -182,20 +182,20 @@ def with_language(docs: DataFrame, net: ByteConvNet | None) -> tuple[DataFrame,
     """
     name = unused_name(docs, "language")
 
-    @F.pandas_udf("language string, score double")
-    def predict(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("language string, score double")
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             language = np.full(len(batch), UNDETERMINED, object)
             score = np.zeros(len(batch))
             if net is not None:
-                known = np.flatnonzero(batch.notna().to_numpy())
+                known = np.flatnonzero(batch.is_valid().to_numpy(zero_copy_only=False))
                 for at in range(0, len(known), 256):
                     rows = known[at : at + 256]
-                    chances = judge(net, encoded(batch.iloc[rows]))
+                    chances = judge(net, list(utf8(batch.take(pa.array(rows)))))
                     top = chances.argmax(axis=1)
                     language[rows] = np.array(net.languages, object)[top]
                     score[rows] = np.clip(chances[np.arange(len(rows)), top], 0, 1)
-            yield pd.DataFrame({"language": language, "score": score})
+            yield struct_of(language=pa.array(language, pa.string()), score=score)
 
     lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
     return docs.withColumn(name, predict(lettered)), name

@@ -11,12 +11,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import encoded, read_table, unused_name
+from adquality.llm.common import read_table, struct_of, unused_name, utf8
 
 
 @dataclass(frozen=True)
@@ -138,16 +138,26 @@ def with_licences(
     name = unused_name(docs, "licences")
     finding = "array<struct<label:string,first_word:long,last_word:long,errors:int,likeness:double>>"
 
-    @F.pandas_udf(f"n_words long, named {finding}, findings {finding}")
-    def find(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    found_type = pa.list_(
+        pa.struct(
+            {"label": pa.string(), "first_word": pa.int64(), "last_word": pa.int64(), "errors": pa.int32(), "likeness": pa.float64()}
+        )
+    )
+
+    @F.arrow_udf(f"n_words long, named {finding}, findings {finding}")
+    def find(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            rows = []
-            for text in encoded(batch):
+            counts, exact, near = [], [], []
+            for text in utf8(batch):
                 n_words, found = scan(text, names + terms)
                 every = [vars(one) for findings in found for one in findings]
                 named = [vars(one) for findings in found[: len(names)] for one in findings if not one.errors]
-                rows.append((n_words, named, every))
-            yield pd.DataFrame(rows, columns=["n_words", "named", "findings"])
+                counts.append(n_words)
+                exact.append(named)
+                near.append(every)
+            yield struct_of(
+                n_words=pa.array(counts, pa.int64()), named=pa.array(exact, found_type), findings=pa.array(near, found_type)
+            )
 
     return docs.withColumn(name, find("text")), name
 

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import encoded, read_table, saved, unused_name
+from adquality.llm.common import read_table, saved, struct_of, unused_name, utf8
 
 MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -112,7 +113,7 @@ def distinct_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """The hashes of each document's distinct lines that are not blank."""
     for batch in batches:
         keys: list[bytes] = []
-        for text in encoded(batch.column(0).to_pylist()):
+        for text in utf8(batch.column(0)):
             keys += {line_key(line) for line in text.split(b"\n")} - {b""}
         hashes = line_hashes(keys).view("<i8")
         yield pa.RecordBatch.from_arrays([pa.array(hashes[:, 0]), pa.array(hashes[:, 1])], ["key", "mark"])
@@ -189,23 +190,22 @@ def without_common_lines(
 def probe(index):
     """A function of a text column that drops the lines found in the broadcast ``index``."""
 
-    @F.pandas_udf("text string, n_dropped long")
-    def drop(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("text string, n_dropped long")
+    def drop(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: LineIndex = pickle.loads(index.value)
         for batch in texts:
-            split = [text.split(b"\n") for text in encoded(batch)]
-            keys = [line_key(line) for lines in split for line in lines]
-            common = known.count(line_hashes(keys)) > 0 if keys else np.zeros(0, bool)
+            hashes = [line_hashes([line_key(line) for line in text.split(b"\n")]) for text in utf8(batch)]
+            common = known.count(np.concatenate(hashes)) > 0 if hashes else np.zeros(0, bool)
             kept, dropped, start = [], [], 0
-            for text, lines in zip(batch, split):
-                flags = common[start : start + len(lines)]
-                start += len(lines)
-                gone = int(flags.sum())
-                if gone:
-                    text = b"\n".join(line for line, flag in zip(lines, flags) if not flag).decode()
+            for text, of in zip(utf8(batch), hashes):
+                flags = common[start : start + len(of)]
+                start += len(of)
+                dropped.append(int(flags.sum()))
+                if dropped[-1]:
+                    text = b"\n".join(line for line, flag in zip(text.split(b"\n"), flags) if not flag)
                 kept.append(text)
-                dropped.append(gone)
-            yield pd.DataFrame({"text": kept, "n_dropped": dropped})
+            whole = pa.array(kept, pa.binary()).cast(pa.string())
+            yield struct_of(text=pc.if_else(batch.is_valid(), whole, None), n_dropped=pa.array(dropped, pa.int64()))
 
     return drop
 

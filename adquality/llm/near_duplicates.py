@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import encoded, read_table, saved, unused_name
+from adquality.llm.common import lists_of, read_table, saved, struct_of, unused_name, utf8
 from adquality.llm.components import connected_components
 
 
@@ -229,7 +229,7 @@ def key_batches(like: Likeness):
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingles(text, like.words) for text in encoded(batch.column(0).to_pylist())]
+            found = [shingles(text, like.words) for text in utf8(batch.column(0))]
             found = [one[: -(-like.prefix(len(one)) // 4)] for one in found if len(one)]
             flat = np.concatenate(found) if found else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64))], ["key"])
@@ -245,20 +245,26 @@ def text_key(text: str = "text") -> Column:
 def signatures(docs: DataFrame, like: Likeness, common: np.ndarray, name: str) -> DataFrame:
     """``docs`` with a struct of each text's set: its id, size, bitmap and first shingles, common ones last."""
 
-    @F.pandas_udf("node binary, size long, bits binary, keys array<long>")
-    def sign(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("node binary, size long, bits binary, keys array<long>")
+    def sign(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             rows = []
-            for text in encoded(batch):
+            for text in utf8(batch):
                 found = shingles(text, like.words)
                 if not len(found):
-                    rows.append((None, 0, b"", []))
+                    rows.append((None, 0, b"", np.zeros(0, np.int64)))
                     continue
                 last = among(found, common)
                 keys = np.concatenate([found[~last], found[last]])[: like.prefix(len(found))]
                 bits = bitmap(found, bitmap_bits(len(found), 1))
                 rows.append((xxhash.xxh3_128_digest(found.tobytes()), len(found), bits.tobytes(), keys.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["node", "size", "bits", "keys"])
+            nodes, sizes, bits, keys = zip(*rows) if rows else ((), (), (), ())
+            yield struct_of(
+                node=pa.array(nodes, pa.binary()),
+                size=pa.array(sizes, pa.int64()),
+                bits=pa.array(bits, pa.binary()),
+                keys=lists_of(list(keys), pa.int64()),
+            )
 
     return docs.withColumn(name, sign("text"))
 
@@ -351,9 +357,9 @@ def exact_links(docs: DataFrame, signed: DataFrame, clustered: DataFrame, like:
     texts = signed.where("node is not null").groupBy("node").agg(F.min("text_key").alias("text_key"))
     members = members.join(texts.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node")).drop("_node")
 
-    @F.pandas_udf("binary")
-    def whole_set(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(text, like.words).tobytes() for text in encoded(texts)])
+    @F.arrow_udf("binary")
+    def whole_set(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles(text, like.words).tobytes() for text in utf8(texts)], pa.binary())
 
     one_each = docs.select("text", text_key().alias("_key")).join(members, F.col("_key") == F.col("text_key"))
     sets = one_each.groupBy("node", "root", "parts").agg(F.first("text").alias("text")).withColumn("set", whole_set("text"))

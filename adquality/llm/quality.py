@@ -15,11 +15,11 @@ from itertools import count
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import encoded, read_table, saved, unused_name
+from adquality.llm.common import read_table, saved, struct_of, unused_name, utf8
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW_WORDS = 5
@@ -94,15 +94,15 @@ def measure(text: bytes) -> tuple[int, ...]:
     return len(words), characters, symbols, len(lines) - len(set(lines)), repeated_words(words), len(lines)
 
 
-def measure_batches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+def measure_batches(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     names = [field.split()[0] for field in MEASURES.split(",")]
     for batch in texts:
-        rows = np.array([measure(text) for text in encoded(batch)], np.int64).reshape(-1, len(names))
-        yield pd.DataFrame(rows, columns=names)
+        rows = np.array([measure(text) for text in utf8(batch)], np.int64).reshape(-1, len(names))
+        yield struct_of(**dict(zip(names, rows.T.copy())))
 
 
 def text_measures(text: str) -> Column:
-    return F.pandas_udf(measure_batches, MEASURES)(text)
+    return F.arrow_udf(measure_batches, MEASURES)(text)
 
 
 def base_failed(measures: Column, rules: QualityRules) -> Column:

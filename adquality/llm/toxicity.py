@@ -8,16 +8,15 @@ such as an insult next to the mention of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import class_sample, encoded, id_remainder, read_table, unused_name
+from adquality.llm.common import class_sample, id_remainder, lists_of, read_table, unused_name, utf8
 
 #: ASCII other than letters separates terms. A-Z become a-z.
 TO_TERMS = bytes(
@@ -128,9 +127,9 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Fitting = Fitting()) -> Fa
     sample = class_sample(labels, "toxic", F.xxhash64(F.lit(settings.seed), "doc_id"), settings.per_class)
     sizes = dict(labels.groupBy("toxic").count().collect())
 
-    @F.pandas_udf("array<long>")
-    def term_buckets(texts: pd.Series) -> pd.Series:
-        return pd.Series([terms(text, settings.buckets) for text in encoded(texts)])
+    @F.arrow_udf("array<long>")
+    def term_buckets(texts: pa.Array) -> pa.Array:
+        return lists_of([terms(text, settings.buckets) for text in utf8(texts)], pa.int64())
 
     # The sample has about per_class rows of two classes, so it is small enough to broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
@@ -148,10 +147,9 @@ def with_toxicity(docs: DataFrame, machine: FactorizationMachine) -> tuple[DataF
     """
     name = unused_name(docs, "toxicity")
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([machine.score(terms(text, machine.buckets)) for text in encoded(batch)], dtype="float64")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([machine.score(terms(text, machine.buckets)) for text in utf8(texts)], pa.float64())
 
     return docs.withColumn(name, score("text")), name
 
