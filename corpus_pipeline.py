@@ -15,13 +15,20 @@ from adquality.llm import line_dedup, mixing, near_duplicates, quality, subwords
 from adquality.llm.common import read_table, saved
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Texts are long, so fewer rows than usual go to a Python worker at once."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    in_small_batches(spark)
     return quality.good_documents(docs)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that ten or more of them share."""
+    in_small_batches(spark)
     cleaned, name = line_dedup.without_common_lines(docs)
     text = F.col(name)["text"]
     changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
@@ -30,16 +37,19 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group with four fifths of its five-word shingles in common."""
+    in_small_batches(spark)
     return near_duplicates.one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
+    in_small_batches(spark)
     return mixing.mixed_documents(docs)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document."""
+    in_small_batches(spark)
     return subwords.token_table(docs)
 
 
