@@ -51,6 +51,16 @@ def event_line(event_type: str = "eventType", uid: str = "uid", ts: str = "times
 def is_ipv4(ip: Column | str) -> Column:
     """True for four dot-separated decimal numbers 0 to 255, without signs or spaces."""
     ip = F.col(ip) if isinstance(ip, str) else ip
-    shape = ip.rlike("^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+$")
+    shape = ip.rlike("^[0-9]+\\.[0-9]+\\.[0-9]+\\.[0-9]+\\z")
     in_range = F.forall(F.split(ip, "\\."), lambda part: F.coalesce(part.try_cast("bigint") <= 255, F.lit(False)))
     return shape & in_range
+
+
+# Seconds whose microseconds still fit a timestamp.
+LAST_TIMESTAMP_SECOND = 9_223_372_036_854
+
+
+def event_time(seconds: Column | str) -> Column:
+    """The timestamp of epoch seconds; null for seconds that no timestamp can hold."""
+    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.timestamp_seconds(F.when(F.abs(seconds) <= LAST_TIMESTAMP_SECOND, seconds))

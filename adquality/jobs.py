@@ -16,7 +16,7 @@ from adquality import schema
 from adquality.operators import approx, attribution, ctr, profiling, quality, rules, stateful
 from adquality.plans import cleaning, report, sinks
 from adquality.schema import EVENT_COLUMNS
-from adquality.session import run_folder
+from adquality.session import checkpoint_root, run_folder
 from adquality.sources import captures, topics
 
 
@@ -352,7 +352,7 @@ def capture_quality(spark: SparkSession, tables: str) -> DataFrame:
 def sink_fraud_text(spark: SparkSession, tables: str) -> DataFrame:
     """Fraud events of the three click rules, written as text logs, one per detector, and read back."""
     chain = cleaning.clean_click_chain(_clicks(spark, tables), _blocklist(spark, tables))
-    out = f"{run_folder(spark, 'sink_fraud_text')}/frauds"
+    out = f"{checkpoint_root(spark).rstrip('/')}/adquality/frauds"
     sinks.write_fraud_text({"blocked_ip": chain.blocked, "too_many_clicks": chain.bursts,
                             "too_many_ips": chain.many_ips}, out)
     return sinks.read_fraud_text(spark, out)

@@ -16,39 +16,19 @@ from adquality.functions.text import double_text
 from adquality.session import checkpoint_root
 
 
-def fraud_lines(detectors: dict[str, DataFrame]) -> DataFrame:
-    """(detector, line) for every flagged event of every detector."""
-    parts = [df.select(F.lit(name).alias("detector"), event_line().alias("line")) for name, df in detectors.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 def write_fraud_text(detectors: dict[str, DataFrame], folder: str) -> None:
     """Writes each detector's lines to ``folder/detector=<name>``, replacing that output only.
 
-    One job computes all detectors, so the stages they share run once.
+    A detector that finds nothing leaves an empty output, not its old lines.
     """
-    lines = fraud_lines(detectors)
-    spark = lines.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        lines.write.mode("overwrite").partitionBy("detector").text(folder)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    for name, flagged in detectors.items():
+        flagged.select(event_line().alias("line")).write.mode("overwrite").text(f"{folder}/detector={name}")
 
 
 def read_fraud_text(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select("detector", F.col("value").alias("line"))
 
 
-def ctr_lines(ctr: DataFrame) -> DataFrame:
-    """The bare ratio of each CTR row, as the shortest decimal that reads back the same."""
-    return ctr.select(double_text("ctr").alias("line"))
-
-
 def write_ctr_text(ctr: DataFrame, folder: str) -> None:
     """Writes the CTR rows of each ``stage`` to ``folder/stage=<name>`` in one job.
 

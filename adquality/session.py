@@ -57,3 +57,19 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def _store_path(spark: SparkSession, path: str):
+    """A path with the file system that holds it, local or not."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    path, store = _store_path(spark, path)
+    return store.exists(path) and store.getFileStatus(path).isFile()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    path, store = _store_path(spark, path)
+    store.mkdirs(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adquality.functions.columns import event_time
 from adquality.schema import BLOCKLIST_SCHEMA, CAPTURE_SCHEMA, EVENT_COLUMNS
 
 
@@ -31,7 +32,7 @@ def read_blocklist(spark: SparkSession, folder: str, name: str = "ip_blocklist")
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Adds ``event_time``, the UTC instant of the epoch-second ``timestamp``."""
-    return events.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    return events.withColumn("event_time", event_time("timestamp"))
 
 
 def scan_capture(clicks: DataFrame, displays: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adquality.functions.columns import event_time
 from adquality.schema import RECORD_ID, TOPIC_RECORD_SCHEMA, TOPIC_ROLES
 from adquality.sources.captures import read_table
 
@@ -61,8 +62,10 @@ def _parsed(records: DataFrame) -> DataFrame:
     """Adds the value text, its parse, whether it is a JSON object, and each field's kind."""
     text = F.col("value").cast("string")
     df = records.withColumn("_text", text).withColumn("_json", F.try_parse_json(F.col("_text")))
-    # Valid JSON whose first non-blank character is "{" is an object.
-    is_object = F.col("_json").isNotNull() & F.col("_text").rlike("^[ \\t\\r\\n]*\\{")
+    # Valid JSON whose first non-blank character is "{" is an object. The parser stops after one value,
+    # so text behind it shows only when the value is wrapped into a larger object.
+    wrapped = F.json_object_keys(F.concat(F.lit('{"value":'), F.col("_text"), F.lit(',"end":0}')))
+    is_object = F.col("_json").isNotNull() & F.col("_text").rlike("^[ \\t\\r\\n]*\\{") & (F.size(wrapped) == 2)
     df = df.withColumn("_object", F.coalesce(is_object, F.lit(False)))
     for name in EVENT_FIELDS:
         df = df.withColumn(f"_{name}", F.try_variant_get(F.col("_json"), f"$.{name}", "variant"))
@@ -72,8 +75,16 @@ def _parsed(records: DataFrame) -> DataFrame:
 
 
 def _field_text(name: str) -> Column:
-    """A JSON string as is, a number as its JSON text, anything else null."""
-    return F.when(F.col(f"_kind_{name}").isin("string", "number"), F.try_variant_get(F.col(f"_{name}"), "$", "string"))
+    """A JSON string as is, a number as its JSON text, anything else null.
+
+    The parse keeps a number's value but not its digits, such as 7.50, so those
+    are taken from the text: the first number under that name with that value.
+    """
+    value = F.try_variant_get(F.col(f"_{name}"), "$", "string")
+    numbers = F.regexp_extract_all(F.col("_text"), F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    sent = F.filter(numbers, lambda number: number.try_cast("double") == value.try_cast("double"))
+    kind = F.col(f"_kind_{name}")
+    return F.when(kind == "string", value).when(kind == "number", F.coalesce(F.try_element_at(sent, F.lit(1)), value))
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.col("_text").alias("value"),
         reason.alias("reason"),
     )
-    out = out.withColumn("event_time", F.timestamp_seconds("timestamp"))
+    out = out.withColumn("event_time", event_time("timestamp"))
     return observe_decoding(out)
 
 
@@ -158,12 +169,12 @@ def decode_envelope(records: DataFrame) -> DataFrame:
     as_text = F.try_variant_get(field, "$", "string")
     seconds = (
         F.when(kind == "number", F.try_variant_get(field, "$", "bigint"))
-        .when((kind == "string") & as_text.rlike("^-?[0-9]+$"), as_text.try_cast("bigint"))
+        .when((kind == "string") & as_text.rlike("^-?[0-9]+\\z"), as_text.try_cast("bigint"))
     )
     out = df.select(
         *RECORD_ID, "_object",
         *[_field_text(name).alias(name) for name in EVENT_FIELDS if name != "timestamp"],
         seconds.alias("timestamp"),
     ).observe(f"envelope_decoding_{uuid.uuid4().hex[:8]}", F.count_if(F.col("_object")).alias("objects"))
-    out = out.where(F.col("_object")).where(F.col("timestamp").isNotNull()).withColumn("event_time", F.timestamp_seconds("timestamp"))
+    out = out.where(F.col("_object")).where(F.col("timestamp").isNotNull()).withColumn("event_time", event_time("timestamp"))
     return out.select(*RECORD_ID, *EVENT_FIELDS, "event_time")

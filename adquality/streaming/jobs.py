@@ -13,6 +13,8 @@ drops nothing as late.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,13 +23,13 @@ from adquality import schema
 from adquality.operators import attribution, ctr, rules
 from adquality.plans import cleaning
 from adquality.schema import CAPTURE_SCHEMA, EVENT_COLUMNS, RECORD_ID, TOPIC_RECORD_SCHEMA
+from adquality.session import make_folder
 from adquality.sources import captures, topics
 from adquality.streaming import stateful
 from adquality.streaming.replay import SENTINEL_SECONDS, SENTINEL_UID, Replay, event_sentinel
 from adquality.streaming.sources import with_event_time
 
 DELAY = "15 minutes"
-DEDUPE_HORIZON = "1 hour"
 BURST_COLUMNS = ["uid", "window_start", "n_clicks", *[c for c in EVENT_COLUMNS if c != "uid"]]
 IP_COLUMNS = ["uid", "window_start", "n_ips", *[c for c in EVENT_COLUMNS if c != "uid"]]
 CTR_COLUMNS = ["uid", "window_start", "clicks", "displays", "ctr"]
@@ -187,28 +189,66 @@ def _records(replay: Replay, tables: str) -> DataFrame:
     return replay.source("records", captures.table_path(tables, schema.TOPIC_RECORDS), TOPIC_RECORD_SCHEMA)
 
 
-def first_delivery(records: DataFrame, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Each record once by (topic, partition, offset), within ``horizon`` of broker time."""
-    return records.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_ID)
-
+LEDGER = "topic string, partition int, offset long"
 
-def _ingest(replay: Replay, tables: str, horizon: str) -> None:
-    decoded = topics.decode_records(first_delivery(_records(replay, tables), horizon))
-    kind = F.when(F.col("reason").isNull(), F.col("role")).otherwise(F.lit("quarantine"))
-    replay.output("events", decoded.withColumn("kind", kind), partition_by=["kind"])
 
+def write_once(replay: Replay, name: str, records: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+    """Gives ``write`` each record of a stream once by (topic, partition, offset), however late it comes.
 
-def ingest_topic_events(spark: SparkSession, tables: str, horizon: str = DEDUPE_HORIZON) -> DataFrame:
-    """Decoded clicks and displays, each record once; failures go to the quarantine partition.
-
-    One query writes one exactly-once file sink partitioned by ``kind``
-    (``click``, ``display``, ``quarantine``), so every record is decoded once.
+    A ledger keeps the ids of earlier batches. A batch is compared with the part
+    of the ledger in its own range of offsets. ``write`` must replace what an
+    earlier attempt at the same batch number left, as the ledger does; then a
+    restart neither loses nor repeats records.
     """
-    replay = Replay(spark, "ingest_topic_events")
-    _ingest(replay, tables, horizon)
+    ledger = replay.path("ledger", name)
+    replay.spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(f"{ledger}/batch=-1")
+
+    def each(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            least, most = batch.agg(F.min("offset"), F.max("offset")).first()
+            seen = spark.read.schema(f"{LEDGER}, batch long").parquet(ledger)
+            seen = seen.where((F.col("batch") < number) & F.col("offset").between(least, most))
+            new = batch.dropDuplicates(RECORD_ID).join(seen, RECORD_ID, "left_anti")
+            write(new, number)
+            new.select(*RECORD_ID).write.mode("overwrite").parquet(f"{ledger}/batch={number}")
+        finally:
+            batch.unpersist()
+
+    replay.each_batch(name, records, each)
+
+
+EVENT_TABLES = {"click": "clicks", "display": "displays"}
+
+
+def _ingest(replay: Replay, tables: str) -> None:
+    """Clicks, displays and failed records, each to a table of its own."""
+    # The tables exist from the start, so that readers needn't wait for a first record.
+    for table in EVENT_TABLES.values():
+        make_folder(replay.spark, replay.path("out", table))
+
+    def write(records: DataFrame, number: int) -> None:
+        decoded = topics.decode_records(records).persist()
+        try:
+            for role, table in EVENT_TABLES.items():
+                events = topics.decoded_events(decoded.where(F.col("role") == role))
+                events.write.mode("overwrite").parquet(replay.path("out", table, f"batch={number}"))
+            failed = topics.quarantined(decoded)
+            failed.write.mode("overwrite").parquet(replay.path("out", "quarantine", f"batch={number}"))
+        finally:
+            decoded.unpersist()
+
+    write_once(replay, "events", _records(replay, tables), write)
+
+
+def ingest_topic_events(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decoded clicks and displays, each record once, in separate tables; failures go to a quarantine table."""
+    replay = Replay(spark, "ingest_topic_events", max_files_per_trigger)
+    _ingest(replay, tables)
     replay.replay()
-    events = replay.read("events")
-    return events.where(F.col("kind").isin("click", "display")).select(*topics.DECODED_COLUMNS)
+    clicks, displays = (replay.read(table).select(*topics.DECODED_COLUMNS) for table in EVENT_TABLES.values())
+    return clicks.unionByName(displays)
 
 
 # Broker times keep their microseconds in the archive.
@@ -222,13 +262,18 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 
 
-def archive_capture(spark: SparkSession, tables: str, horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def archive_capture(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Both topics archived as JSON lines in one folder per topic, each record once."""
-    replay = Replay(spark, "archive_capture")
-    lines = first_delivery(_records(replay, tables), horizon).select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("line")
-    )
-    replay.output("archive", lines, fmt="json", partition_by=["topic"], timestampFormat=ARCHIVE_TIME_FORMAT)
+    replay = Replay(spark, "archive_capture", max_files_per_trigger)
+
+    def write(records: DataFrame, number: int) -> None:
+        lines = records.select(
+            "topic", "partition", "offset", F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("line")
+        )
+        out = lines.write.mode("overwrite").partitionBy("topic").option("timestampFormat", ARCHIVE_TIME_FORMAT)
+        out.json(replay.path("out", "archive", f"batch={number}"))
+
+    write_once(replay, "archive", _records(replay, tables), write)
     replay.replay()
     archived = replay.read("archive", fmt="json", schema=ARCHIVE_SCHEMA, timestampFormat=ARCHIVE_TIME_FORMAT)
     return archived.select("topic", "partition", "offset", "broker_time", "line")
@@ -238,41 +283,36 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("role", T.StringType()),
     T.StructField("eventType", T.StringType()), T.StructField("uid", T.StringType()),
-    T.StructField("ip", T.StringType()), T.StructField("impressionId", T.StringType()),
-    T.StructField("timestamp", T.LongType()), T.StructField("value", T.StringType()),
-    T.StructField("reason", T.StringType()), T.StructField("event_time", T.TimestampType()),
-    T.StructField("kind", T.StringType()),
+    T.StructField("timestamp", T.LongType()), T.StructField("ip", T.StringType()),
+    T.StructField("impressionId", T.StringType()), T.StructField("event_time", T.TimestampType()),
 ])
 TOPIC_ORDER = ("timestamp", "partition", "offset")
 
 
-def _decoded_sentinel(spark: SparkSession):
+def _decoded_sentinel(spark: SparkSession, role: str) -> Callable[[], DataFrame]:
     def make() -> DataFrame:
-        rows = [
-            (topic, -1, -1, role, role, SENTINEL_UID, "sentinel", "sentinel", SENTINEL_SECONDS, None, None, None, role)
-            for topic, role in schema.TOPIC_ROLES.items()
-        ]
-        return spark.createDataFrame(rows, DECODED_SCHEMA).withColumn("event_time", F.timestamp_seconds("timestamp"))
+        row = ("sentinel", -1, -1, role, role, SENTINEL_UID, SENTINEL_SECONDS, "sentinel", "sentinel", None)
+        return spark.createDataFrame([row], DECODED_SCHEMA).withColumn("event_time", F.timestamp_seconds("timestamp"))
     return make
 
 
-def stream_fraud_detection(spark: SparkSession, tables: str, delay: str = DELAY,
-                           horizon: str = DEDUPE_HORIZON) -> DataFrame:
+def stream_fraud_detection(spark: SparkSession, tables: str, delay: str = DELAY) -> DataFrame:
     """The main live job on the topics: ingest, then chained rules, fraud logs and CTR.
 
-    Ingest decodes and de-duplicates each record once into an exactly-once
-    table; the detection queries stream that table's clicks and displays, with
-    the role taken from the topic and ties ordered by (timestamp, partition, offset).
+    Ingest decodes each record once into a table of clicks and one of displays.
+    The detection queries stream both, with the role taken from the topic and
+    ties ordered by (timestamp, partition, offset).
     """
     ingest = Replay(spark, "stream_fraud_detection_ingest")
-    _ingest(ingest, tables, horizon)
+    _ingest(ingest, tables)
     ingest.replay()
     replay = Replay(spark, "stream_fraud_detection")
-    events = replay.source("events", ingest.path("out", "events"), DECODED_SCHEMA, _decoded_sentinel(spark))
-    events = events.select(*RECORD_ID, "role", "eventType", "uid", "timestamp", "ip", "impressionId", "event_time", "kind")
-    events = events.withWatermark("event_time", delay)
-    clicks = events.where(F.col("kind") == "click").drop("kind", "role")
-    displays = events.where(F.col("kind") == "display").drop("kind", "role")
+    clicks, displays = (
+        replay.source(table, ingest.path("out", table), DECODED_SCHEMA, _decoded_sentinel(spark, role))
+        .drop("role")
+        .withWatermark("event_time", delay)
+        for role, table in EVENT_TABLES.items()
+    )
     _click_job(replay, clicks, displays, _blocklist(spark, tables), order=TOPIC_ORDER)
     replay.replay()
     return _both_stages(replay)
@@ -289,12 +329,13 @@ def stream_late_drop(spark: SparkSession, tables: str, delay: str = "0 seconds",
     dropped, emitted minutes, and rows counted in them.
     """
     replay = Replay(spark, "stream_late_drop", max_files_per_trigger=1)
-    stats = []
+    stats, out = [], []
     for role, name in (("click", schema.CLICKS), ("display", schema.DISPLAYS)):
         staged = replay.path("staged", name)
         table = captures.read_capture(spark, tables, name)
         lo, hi = table.agg(F.min("seq"), F.max("seq")).first()
         if lo is None:
+            out.append((role, 0, 0, 0, 0, 0))
             continue
         step = (hi - lo) // chunks + 1
         for i in range(chunks):
@@ -304,21 +345,20 @@ def stream_late_drop(spark: SparkSession, tables: str, delay: str = "0 seconds",
             .option("recursiveFileLookup", "true").parquet(staged)
         events = with_event_time(stream, delay)
         counts = events.groupBy(F.window("event_time", "60 seconds")).agg(F.count(F.lit(1)).alias("rows"))
-        stats.append((role, name))
+        stats.append((role, name, table.count()))
         replay.output(name, counts.select(F.unix_seconds("window.start").alias("window_start"), "rows"))
     progress = replay.run()
-    for role, name in stats:
+    for role, name, _ in stats:
         sentinel = event_sentinel(spark, CAPTURE_SCHEMA, role)()
         sentinel.write.mode("errorifexists").parquet(replay.path("staged", name, "chunk=end"))
     progress += replay.run()
-    out = []
-    for role, name in stats:
-        mine = [p for p in progress if p["name"] == replay.query_name(name)]
-        read = sum(p["numInputRows"] for p in mine)
-        dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in mine for op in p.get("stateOperators", []))
+    for role, name, rows in stats:
+        batches = sum(p["name"] == replay.query_name(name) for p in progress)
         windows = spark.read.parquet(replay.path("out", name)).where(F.col("window_start") < SENTINEL_SECONDS)
-        emitted = windows.agg(F.count(F.lit(1)), F.sum("rows")).first()
-        out.append((role, len(mine), read - 1, dropped, emitted[0], emitted[1] or 0))
+        emitted, counted = windows.agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+        # Every window has closed, so a row that none has counted came too late. Spark's own
+        # metric counts the groups that partial aggregation makes of such rows.
+        out.append((role, batches, rows, rows - counted, emitted, counted))
     return spark.createDataFrame(
         out, "role string, batches long, input_rows long, dropped_rows long, emitted_windows long, counted_rows long"
     )

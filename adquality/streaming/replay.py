@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from adquality.session import run_folder
+from adquality.session import make_folder, run_folder
 from adquality.streaming.sources import file_stream
 
 # Reserved values of the end-of-input sentinel: a uid no client sends and a time
@@ -40,6 +40,7 @@ class Output:
     partition_by: list[str] = field(default_factory=list)
     mode: str = "append"
     options: dict[str, str] = field(default_factory=dict)
+    each: Callable[[DataFrame, int], None] | None = None
 
 
 class Replay:
@@ -66,7 +67,7 @@ class Replay:
         if sentinel is None:
             return data
         control = self.path("control", name)
-        os.makedirs(control.removeprefix("file:"), exist_ok=True)
+        make_folder(self.spark, control)
         self._controls[name] = (control, sentinel)
         ctl = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(control)
         return data.unionByName(ctl)
@@ -75,15 +76,21 @@ class Replay:
                **options: str) -> None:
         self._outputs.append(Output(name, frame, fmt, list(partition_by), mode, dict(options)))
 
+    def each_batch(self, name: str, frame: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
+        """An output that ``write`` makes of each micro-batch and its number."""
+        self._outputs.append(Output(name, frame, each=write))
+
     def _start(self, out: Output) -> StreamingQuery:
         writer = (
-            out.frame.writeStream.format(out.fmt)
-            .queryName(self.query_name(out.name))
-            .option("path", self.path("out", out.name))
+            out.frame.writeStream.queryName(self.query_name(out.name))
             .option("checkpointLocation", self.path("checkpoints", out.name))
             .outputMode(out.mode)
             .trigger(availableNow=True)
         )
+        if out.each is not None:
+            writer = writer.foreachBatch(out.each)
+        else:
+            writer = writer.format(out.fmt).option("path", self.path("out", out.name))
         for key, value in out.options.items():
             writer = writer.option(key, value)
         if out.partition_by:

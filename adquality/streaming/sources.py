@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from adquality.functions.columns import event_time
 from adquality.schema import CLICK_TOPIC, DISPLAY_TOPIC
+from adquality.session import is_file
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -20,10 +21,9 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_pe
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path.removeprefix("file:")
-    if path.endswith(".parquet") and os.path.isfile(local):
+    if path.endswith(".parquet") and is_file(spark, path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def kafka_records(spark: SparkSession, bootstrap_servers: str, topics=(CLICK_TOPIC, DISPLAY_TOPIC),
@@ -45,4 +45,4 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topics=(CLICK_TOP
 
 def with_event_time(events: DataFrame, delay: str) -> DataFrame:
     """``event_time`` from the epoch-second ``timestamp``, watermarked with ``delay``."""
-    return events.withColumn("event_time", F.timestamp_seconds("timestamp")).withWatermark("event_time", delay)
+    return events.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", delay)
