@@ -7,6 +7,7 @@ bounded-error match run, on a window as long as the notice.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -97,12 +98,17 @@ def search(text: bytes, notice: Notice) -> Iterator[Finding]:
                 exact.add(start)
             else:
                 starts.add(max(0, start))
-    for start in sorted(exact):
+    known = sorted(exact)
+    for start in known:
         first = text.count(b" ", 0, start)
         yield Finding(notice.label, first, first + notice.words.count(" "), 0, 1.0)
     for start in sorted(starts) if notice.errors else ():
-        low, high = max(done, start - notice.errors), start + length + notice.errors
-        if high <= done or any(low < known + length - 1 and known < high - 1 for known in exact):
+        # The window ends where an exact place begins, and begins where one ends.
+        after = bisect_right(known, start)
+        end = known[after - 1] + length - 1 if after else 0
+        low = max(done, end, start - notice.errors)
+        high = min(start + length + notice.errors, *(place + 1 for place in known[after : after + 1]), len(text))
+        if start < end or high <= low:
             continue
         if found := notice.pattern.search(text, low, high):
             done = found.end() - 1

@@ -83,22 +83,19 @@ def dual_multiplier(size: Column, target: Column, steps: int) -> Column:
 def rounded(rows: pd.DataFrame, most: int) -> np.ndarray:
     """Whole copies of one block's documents whose words add up to near the sum of rate * size.
 
-    The largest documents are decided first; each takes the neighbour of its
-    rate that keeps the running total closest, and smaller ones make up for it.
+    The largest documents are decided first, by a draw between the neighbours of
+    the rate. The rate of the rest then follows from the words still wanted, so
+    smaller documents make up for larger ones.
     """
-    copies = np.zeros(len(rows), np.int64)
-    owed = 0.0
-    sizes, rates = rows["size"].to_numpy(), rows["rate"].to_numpy()
-    for at in np.lexsort((rows["draw"].to_numpy(), -sizes)):
-        size, rate = int(sizes[at]), min(float(rates[at]), most)
-        low = int(rate)
-        owed += (rate - low) * size
-        copies[at] = low
-        if low < most and size and owed >= size / 2:
-            copies[at] += 1
-            owed -= size
-        elif not size:
-            copies[at] = 1
+    copies = np.ones(len(rows), np.int64)
+    sizes, draws = rows["size"].to_numpy(), rows["draw"].to_numpy()
+    wanted, left = float((rows["rate"] * rows["size"]).sum()), int(sizes.sum())
+    for at in np.lexsort((draws, -sizes)):
+        if size := int(sizes[at]):
+            rate = min(max(wanted / left, 0.0), most)
+            copies[at] = min(most, int(rate + int(draws[at]) % 4096 / 4096))
+            wanted -= copies[at] * size
+            left -= size
     return copies
 
 

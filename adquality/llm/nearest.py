@@ -19,7 +19,7 @@ from adquality.llm.common import read_table, saved
 
 PACKED = "part long, dims long, ids binary, vectors binary"
 LISTS = "block long, dims long, shard long, queries binary, ids binary, scores binary"
-NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE = -np.iinfo(np.int64).max
 
 
 def whole_vectors(table: DataFrame, vector: str, vec_id: str, scale: int) -> DataFrame:
