@@ -29,11 +29,6 @@ def first_by(order: Sequence[str], carry: Sequence[str]) -> Column:
     return F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry]))
 
 
-def unpack_first(df: DataFrame, first_col: str, fields: Sequence[str]) -> list[Column]:
-    """Columns of a ``first_by`` struct, named as the original columns."""
-    return [F.col(f"{first_col}.{name}").alias(name) for name in fields]
-
-
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is 0 or null."""
     num = F.col(numerator) if isinstance(numerator, str) else numerator

@@ -17,7 +17,6 @@ seconds rather than their rows.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,18 +26,6 @@ MAX_IPS = 10
 PERIOD_SECONDS = 60
 
 
-def period_starts(seconds: np.ndarray, period: int = PERIOD_SECONDS) -> np.ndarray:
-    """For sorted distinct seconds, the start of the period each one falls in."""
-    starts = np.empty(len(seconds), dtype=np.int64)
-    i = 0
-    while i < len(seconds):
-        start = seconds[i]
-        j = int(np.searchsorted(seconds, start + period, side="left"))
-        starts[i:j] = start
-        i = j
-    return starts
-
-
 def _period_mapper(period: int):
     """Per-partition function over (uid, timestamp) rows sorted by uid and time.
 
@@ -93,34 +80,21 @@ def assign_periods(clicks: DataFrame, period: int = PERIOD_SECONDS) -> DataFrame
     return events.join(mapping, ["uid", "timestamp"])
 
 
+def crowded_users(clicks: DataFrame, max_ips: int = MAX_IPS) -> DataFrame:
+    """Users with more than ``max_ips`` addresses in all; only they can overflow within a period."""
+    addresses = clicks.where(F.col("uid").isNotNull()).select("uid", "ip").distinct()
+    return addresses.groupBy("uid").count().where(F.col("count") > max_ips).select("uid")
+
+
 def ip_overflow(clicks: DataFrame, max_ips: int = MAX_IPS, period: int = PERIOD_SECONDS) -> DataFrame:
-    """Clicks from an address beyond the first ``max_ips`` of the user's current period."""
-    periods = assign_periods(clicks, period)
-    first_seen = periods.groupBy("uid", "period_start", "ip").agg(
-        F.min(F.struct("timestamp", "seq")).alias("_first")
-    )
-    rank = Window.partitionBy("uid", "period_start").orderBy("_first")
-    overflow = first_seen.withColumn("_rank", F.row_number().over(rank)).where(F.col("_rank") > max_ips)
-    o = overflow.select(F.col("uid").alias("_uid"), F.col("period_start").alias("_ps"), F.col("ip").alias("_ip"))
-    cond = (F.col("uid") == F.col("_uid")) & (F.col("period_start") == F.col("_ps")) & F.col("ip").eqNullSafe(F.col("_ip"))
-    return periods.join(o, cond, "left_semi").select(*EVENT_COLUMNS, "period_start")
-
-
-class OverflowState:
-    """Per-user state of the streaming rule: current period start and stored addresses."""
-
-    def __init__(self, period_start: int | None = None, ips: list | None = None):
-        self.period_start = period_start
-        self.ips = list(ips or [])
-
-    def step(self, ts: int, ip, max_ips: int = MAX_IPS, period: int = PERIOD_SECONDS) -> bool:
-        """Judges one click in order; returns True when it is flagged."""
-        if self.period_start is None or ts >= self.period_start + period:
-            self.period_start = ts
-            self.ips = []
-        if ip in self.ips:
-            return False
-        if len(self.ips) < max_ips:
-            self.ips.append(ip)
-            return False
-        return True
+    """Clicks from an address beyond the first ``max_ips`` of the user's current period.
+
+    Both windows work on one user's clicks within one period, which share a
+    partition, so the periods are found and shuffled once.
+    """
+    suspects = clicks.join(crowded_users(clicks, max_ips), "uid", "left_semi")
+    periods = assign_periods(suspects, period).repartition("uid", "period_start")
+    address = Window.partitionBy("uid", "period_start", "ip")
+    first_seen = periods.withColumn("_first", F.min(F.struct("timestamp", "seq")).over(address))
+    rank = F.dense_rank().over(Window.partitionBy("uid", "period_start").orderBy("_first", "ip"))
+    return first_seen.withColumn("_rank", rank).where(F.col("_rank") > max_ips).select(*EVENT_COLUMNS, "period_start")

@@ -16,11 +16,15 @@ STEPS = [(1, t, f"p{t}", False) for t in range(10)] + [
 
 def _loop(rows, max_ips=10, period=60):
     """A plain loop over (uid, ts, seq, ip) rows, in (timestamp, seq) order per user."""
-    out, states = set(), {}
+    out, starts, stored = set(), {}, {}
     for uid, ts, seq, ip in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
-        st = states.setdefault(uid, stateful.OverflowState())
-        if st.step(ts, ip, max_ips, period):
-            out.add(seq)
+        if uid not in starts or ts >= starts[uid] + period:
+            starts[uid], stored[uid] = ts, set()
+        if ip not in stored[uid]:
+            if len(stored[uid]) < max_ips:
+                stored[uid].add(ip)
+            else:
+                out.add(seq)
     return out
 
 
