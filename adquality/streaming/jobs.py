@@ -27,7 +27,7 @@ from adquality.session import make_folder
 from adquality.sources import captures, topics
 from adquality.streaming import stateful
 from adquality.streaming.replay import SENTINEL_SECONDS, SENTINEL_UID, Replay, event_sentinel
-from adquality.streaming.sources import with_event_time
+from adquality.streaming.sources import ahead_of_clock, with_event_time
 
 DELAY = "15 minutes"
 BURST_COLUMNS = ["uid", "window_start", "n_clicks", *[c for c in EVENT_COLUMNS if c != "uid"]]
@@ -35,10 +35,18 @@ IP_COLUMNS = ["uid", "window_start", "n_ips", *[c for c in EVENT_COLUMNS if c !=
 CTR_COLUMNS = ["uid", "window_start", "clicks", "displays", "ctr"]
 
 
+def _sound_clocks(replay: Replay, name: str, path: str, table: T.StructType,
+                  sentinel: Callable[[], DataFrame]) -> DataFrame:
+    """The stream of events at ``path``, without those from the future, which get an output of their own."""
+    ahead = ahead_of_clock()
+    replay.output(f"{name}_ahead_of_clock", replay.source(name, path, table).where(ahead))
+    return replay.source(name, path, table, sentinel, only=~ahead)
+
+
 def _capture(replay: Replay, tables: str, name: str, event_type: str, delay: str) -> DataFrame:
     path = captures.table_path(tables, name)
     sentinel = event_sentinel(replay.spark, CAPTURE_SCHEMA, event_type)
-    return with_event_time(replay.source(name, path, CAPTURE_SCHEMA, sentinel), delay)
+    return with_event_time(_sound_clocks(replay, name, path, CAPTURE_SCHEMA, sentinel), delay)
 
 
 def _blocklist(spark: SparkSession, tables: str) -> DataFrame:
@@ -308,7 +316,7 @@ def stream_fraud_detection(spark: SparkSession, tables: str, delay: str = DELAY)
     ingest.replay()
     replay = Replay(spark, "stream_fraud_detection")
     clicks, displays = (
-        replay.source(table, ingest.path("out", table), DECODED_SCHEMA, _decoded_sentinel(spark, role))
+        _sound_clocks(replay, table, ingest.path("out", table), DECODED_SCHEMA, _decoded_sentinel(spark, role))
         .drop("role")
         .withWatermark("event_time", delay)
         for role, table in EVENT_TABLES.items()

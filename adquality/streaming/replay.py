@@ -18,7 +18,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -61,9 +61,12 @@ class Replay:
     def path(self, *parts: str) -> str:
         return "/".join([self.base.rstrip("/"), *parts])
 
-    def source(self, name: str, path: str, schema: StructType, sentinel: Callable[[], DataFrame] | None = None) -> DataFrame:
-        """The stream of the table at ``path``, plus the control folder of ``name``."""
+    def source(self, name: str, path: str, schema: StructType, sentinel: Callable[[], DataFrame] | None = None,
+               only: Column | None = None) -> DataFrame:
+        """The stream of the table at ``path`` where ``only`` holds, plus the control folder of ``name``."""
         data = file_stream(self.spark, path, schema, self.max_files)
+        if only is not None:
+            data = data.where(only)
         if sentinel is None:
             return data
         control = self.path("control", name)

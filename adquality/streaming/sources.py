@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adquality.functions.columns import event_time
 from adquality.schema import CLICK_TOPIC, DISPLAY_TOPIC
 from adquality.session import is_file
 
+#: How far ahead of the wall clock a client's clock may run.
+CLOCK_TOLERANCE_SECONDS = 3600
+
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files at ``path`` with a fixed schema.
@@ -43,6 +47,15 @@ def kafka_records(spark: SparkSession, bootstrap_servers: str, topics=(CLICK_TOP
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
+def ahead_of_clock(tolerance: int = CLOCK_TOLERANCE_SECONDS) -> Column:
+    """Whether an event's ``timestamp`` lies more than ``tolerance`` seconds in the future.
+
+    One such event would carry the watermark past all others, which would then
+    count as late in every window.
+    """
+    return F.col("timestamp") > F.unix_seconds(F.current_timestamp()) + tolerance
+
+
 def with_event_time(events: DataFrame, delay: str) -> DataFrame:
     """``event_time`` from the epoch-second ``timestamp``, watermarked with ``delay``."""
     return events.withColumn("event_time", event_time("timestamp")).withWatermark("event_time", delay)

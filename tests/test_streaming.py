@@ -5,12 +5,14 @@ import os
 from pyspark.sql import functions as F
 
 from adquality import jobs
+from adquality.operators import rules
 from adquality.plans import cleaning
-from adquality.schema import CAPTURE_SCHEMA
+from adquality.schema import CAPTURE_SCHEMA, CLICKS
 from adquality.streaming import jobs as streams
 from adquality.streaming.replay import Replay, event_sentinel
 from adquality.streaming.sources import with_event_time
 from tests.compare import normalize
+from tests.helpers import events
 
 
 def _stage_in_chunks(spark, tables, name, folder, chunks=4):
@@ -59,6 +61,19 @@ def test_burst_stream_equals_batch(spark, small_tables):
     assert normalize(got.collect()) == normalize(jobs.burst_fraud(spark, small_tables).collect())
 
 
+def test_a_clock_in_the_future_does_not_silence_the_rules(spark, folder):
+    """A made-up click from a far year arrives one batch before a burst."""
+    path = f"{folder}/{CLICKS}.parquet"
+    for batch, rows in enumerate([[("odd", 3_000_000_000, "p", "i")], [("u", t, "p", "i") for t in range(3)]]):
+        events(spark, rows).coalesce(1).write.parquet(f"{path}/batch={batch}")
+    replay = Replay(spark, "clock_test", max_files_per_trigger=1)
+    clicks = streams._capture(replay, folder, CLICKS, "click", "15 minutes")
+    replay.output("bursts", rules.burst_fraud(rules.burst_counts(clicks)).select("uid"))
+    replay.replay()
+    assert [r.uid for r in replay.read("bursts").collect()] == ["u"]
+    assert [r.uid for r in replay.read(f"{CLICKS}_ahead_of_clock", schema=CAPTURE_SCHEMA).collect()] == ["odd"]
+
+
 def test_late_drop_reports_every_row(spark, small_tables):
     rows = {r["role"]: r for r in streams.stream_late_drop(spark, small_tables, chunks=8).collect()}
     clicks = jobs._clicks(spark, small_tables).count()
