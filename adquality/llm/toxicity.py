@@ -35,8 +35,8 @@ class Fitting:
 
     per_class: int = 4000
     buckets: int = 1 << 20
-    min_documents: int = 8
-    min_z: float = 7.0
+    min_documents: int = 6
+    min_z: float = 6.0
     factors: int = 4
     steps: int = 600
     rate: float = 0.03
@@ -44,9 +44,18 @@ class Fitting:
     seed: int = 3
 
 
+#: Lengths, in bytes, of the word beginnings that are terms too.
+STEM_BYTES = (4, 5, 6)
+
+
 def terms(text: bytes, buckets: int) -> np.ndarray:
-    """The buckets of a text's distinct terms, in rising order."""
-    hashes = [xxhash.xxh32_intdigest(term) for term in set(text.translate(TO_TERMS).split())]
+    """The buckets of a text's distinct words and of their beginnings, in rising order.
+
+    Beginnings stand for all inflections of a word, most of which are too rare to learn one by one.
+    """
+    words = set(text.translate(TO_TERMS).split())
+    stems = {word[:length] + b"-" for length in STEM_BYTES for word in words if len(word) > length}
+    hashes = [xxhash.xxh32_intdigest(term) for term in words | stems]
     return np.unique(np.array(hashes, np.int64) % buckets)
 
 

@@ -147,3 +147,12 @@ def test_machine_learns_a_pair_that_neither_word_tells():
     toxic = np.array([1, 0, 0, 0] * 200)
     machine = toxicity.train(groups, toxic, 0.25, toxicity.Fitting(buckets=1 << 12))
     assert machine.score(groups[0]) > 0.8 and max(machine.score(one) for one in groups[1:4]) < 0.3
+
+
+def test_machine_knows_inflections_it_has_not_seen():
+    endings = [a + b for a in "abcdefgh" for b in "klmnopqr"]
+    texts = [f"you grumb{end}".encode() for end in endings] + [f"you plant{end}".encode() for end in endings]
+    found = [toxicity.terms(text, 1 << 12) for text in texts]
+    machine = toxicity.train(found, np.repeat([1, 0], len(endings)), 0.5, toxicity.Fitting(buckets=1 << 12))
+    assert machine.score(toxicity.terms(b"you grumbzz", 1 << 12)) > 0.7
+    assert machine.score(toxicity.terms(b"you plantzz", 1 << 12)) < 0.3
