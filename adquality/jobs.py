@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adquality import schema
-from adquality.operators import approx, attribution, ctr, profiling, quality, rules, stateful
-from adquality.plans import cleaning, report, sinks
+from adquality.operators import approx, attribution, ctr, linking, profiling, quality, rules, stateful
+from adquality.plans import cleaning, report, review, sinks
 from adquality.schema import EVENT_COLUMNS
-from adquality.session import checkpoint_root, run_folder
+from adquality.session import checkpoint_root, run_folder, saved
 from adquality.sources import captures, topics
 
 
@@ -203,8 +203,34 @@ def user_minute_profile(spark: SparkSession, tables: str) -> DataFrame:
     return cleaning.user_minute_profile(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
 
 
+def click_trace(spark: SparkSession, tables: str) -> DataFrame:
+    return review.click_trace(_clicks(spark, tables), _blocklist(spark, tables))
+
+
+def ip_overflow_by_minute(spark: SparkSession, tables: str) -> DataFrame:
+    return review.ip_overflow_by_minute(_clicks(spark, tables))
+
+
+def ctr_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """Corrections of the live CTR once late events count, also put into the table of live CTR."""
+    clicks, displays = _clicks(spark, tables), _displays(spark, tables)
+    table = f"{run_folder(spark, 'ctr_restatement')}/live_ctr"
+    in_time = cleaning.ctr_by_user(quality.events_in_time(clicks), quality.events_in_time(displays))
+    sinks.write_ctr_table(in_time, table)
+    corrections = saved(review.restated_ctr(spark.read.parquet(table), cleaning.ctr_by_user(clicks, displays)), "ctr_corrections")
+    sinks.upsert_ctr(spark, table, corrections)
+    return corrections
+
+
 # ---------------------------------------------------------------- clicks and displays
 
+def billable_clicks(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean clicks to charge for, each impression once, written as a table and read back."""
+    clicks = _clicks(spark, tables).dropDuplicates(["seq"])
+    clean = cleaning.clean_clicks_lossless(clicks, _blocklist(spark, tables))
+    return saved(attribution.billable_clicks(clean, _displays(spark, tables)), "billable_clicks")
+
+
 def click_display_pairs(spark: SparkSession, tables: str) -> DataFrame:
     return attribution.click_display_pairs(_clicks(spark, tables), _displays(spark, tables))
 
@@ -292,6 +318,10 @@ def users_per_ip(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.users_per_ip(_clicks(spark, tables), _displays(spark, tables))
 
 
+def linked_users(spark: SparkSession, tables: str) -> DataFrame:
+    return linking.linked_users(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
+
+
 def blocklist_hits_by_source(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.blocklist_hits_by_source(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
 

@@ -42,18 +42,29 @@ def arrival_watermark(events: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     return joined.withColumn("watermark", F.greatest("_before", "_inside")).drop("_block", "_before", "_inside")
 
 
+def _with_window_end(events: DataFrame, window_seconds: int, block: int) -> DataFrame:
+    return arrival_watermark(events, block).withColumn(
+        "window_end", tumble_start("timestamp", window_seconds) + window_seconds
+    )
+
+
 def late_events(events: DataFrame, window_seconds: int = 60, block: int = SEQ_BLOCK) -> DataFrame:
     """Rows whose window had closed before they arrived, under a per-record watermark.
 
     ``window_end`` is the end of the row's ``window_seconds`` window; a row is late
     when the watermark at its arrival has reached it.
     """
-    marked = arrival_watermark(events, block).withColumn(
-        "window_end", tumble_start("timestamp", window_seconds) + window_seconds
-    )
+    marked = _with_window_end(events, window_seconds, block)
     return marked.where(F.col("watermark") >= F.col("window_end")).select(*EVENT_COLUMNS, "watermark", "window_end")
 
 
+def events_in_time(events: DataFrame, window_seconds: int = 60, block: int = SEQ_BLOCK) -> DataFrame:
+    """The rows that ``late_events`` leaves."""
+    marked = _with_window_end(events, window_seconds, block)
+    late = F.coalesce(F.col("watermark") >= F.col("window_end"), F.lit(False))
+    return marked.where(~late).select(*EVENT_COLUMNS)
+
+
 QUALITY_METRICS = [
     "rows", "distinct_seq", "replayed_rows", "repeated_events", "null_uid", "null_ip",
     "null_impression", "bad_event_type", "non_ipv4", "odd_uid", "late_rows",

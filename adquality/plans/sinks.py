@@ -1,4 +1,4 @@
-"""Text log sinks and the blocklist upsert.
+"""Text log sinks, and upserts of the blocklist and the CTR table.
 
 Fraud logs hold one ``Event(type,uid,timestamp,ip,impressionId)`` line per
 flagged event, one output per detector, replaced on every run. CTR logs hold
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.functions.columns import event_line
+from adquality.functions.columns import event_line, tumble_start
 from adquality.functions.text import double_text
-from adquality.session import checkpoint_root
+from adquality.session import checkpoint_root, saved
 
 
 def write_fraud_text(detectors: dict[str, DataFrame], folder: str) -> None:
@@ -67,3 +67,24 @@ def upsert_blocklist(spark: SparkSession, table: str, addresses: DataFrame, sour
     if n:
         rows.write.mode("append").parquet(table)
     return n
+
+
+def write_ctr_table(ctr: DataFrame, table: str) -> None:
+    """Writes CTR per user-minute as a table in parts of one hour each."""
+    parts = ctr.withColumn("hour", tumble_start("window_start", 3600))
+    parts.write.partitionBy("hour").mode("errorifexists").parquet(table)
+
+
+def upsert_ctr(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Puts ``rows`` in the place of those with equal uid and minute in the table of ``write_ctr_table``.
+
+    Only the hours that ``rows`` touch are written again. They are materialized
+    first, because the table they come from is the one being written. Doing it
+    twice changes nothing.
+    """
+    current = spark.read.parquet(table)
+    fresh = rows.withColumn("hour", tumble_start("window_start", 3600)).select(*current.columns)
+    touched = current.join(fresh.select("hour").distinct(), "hour", "left_semi")
+    unchanged = touched.join(fresh, ["uid", "window_start"], "left_anti").select(*current.columns)
+    merged = saved(unchanged.unionByName(fresh), "upsert_ctr")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour").parquet(table)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -59,6 +59,18 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def saved(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written once to a run folder of ``job`` and read back.
+
+    Later steps then read a table that outlives lost executors, and whose size
+    Spark knows when it picks a join.
+    """
+    spark = frame.sparkSession
+    path = f"{run_folder(spark, job)}/table"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _store_path(spark: SparkSession, path: str):
     """A path with the file system that holds it, local or not."""
     path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -22,14 +22,13 @@ from pyspark.sql import types as T
 from adquality import schema
 from adquality.operators import attribution, ctr, rules
 from adquality.plans import cleaning
-from adquality.schema import CAPTURE_SCHEMA, EVENT_COLUMNS, RECORD_ID, TOPIC_RECORD_SCHEMA
-from adquality.session import make_folder
+from adquality.schema import CAPTURE_SCHEMA, EVENT_COLUMNS, TOPIC_RECORD_SCHEMA
 from adquality.sources import captures, topics
-from adquality.streaming import stateful
+from adquality.streaming import live, stateful
 from adquality.streaming.replay import SENTINEL_SECONDS, SENTINEL_UID, Replay, event_sentinel
 from adquality.streaming.sources import ahead_of_clock, with_event_time
 
-DELAY = "15 minutes"
+DELAY = live.DELAY
 BURST_COLUMNS = ["uid", "window_start", "n_clicks", *[c for c in EVENT_COLUMNS if c != "uid"]]
 IP_COLUMNS = ["uid", "window_start", "n_ips", *[c for c in EVENT_COLUMNS if c != "uid"]]
 CTR_COLUMNS = ["uid", "window_start", "clicks", "displays", "ctr"]
@@ -115,17 +114,11 @@ def _click_job(replay: Replay, clicks: DataFrame, displays: DataFrame, blocklist
 
     Two queries: one writes every rule's fraud events, partitioned by
     ``detector`` so each rule has its own folder; the other writes both CTR
-    stages partitioned by ``stage``. The chain's stateful operators run once per
-    query instead of once per output.
+    stages partitioned by ``stage``. Each keeps one count of the burst windows.
     """
+    frauds = live.listed_clicks(clicks, blocklist).unionByName(live.crowded_windows(clicks, blocklist, order))
+    replay.output("frauds", frauds, partition_by=["detector"])
     chain = cleaning.clean_click_chain(clicks, blocklist, order=order)
-    carried = [c for c in clicks.columns if c != "event_time"]
-    frauds = [
-        chain.blocked.select(F.lit("blocked_ip").alias("detector"), *carried),
-        chain.bursts.select(F.lit("too_many_clicks").alias("detector"), *carried),
-        chain.many_ips.select(F.lit("too_many_ips").alias("detector"), *carried),
-    ]
-    replay.output("frauds", frauds[0].unionByName(frauds[1]).unionByName(frauds[2]), partition_by=["detector"])
     stages = ctr.ctr_stages({"raw": clicks, "cleaned": chain.clean}, displays, stage_time_cols={"cleaned": "window"})
     replay.output("ctr", stages.select("stage", *CTR_COLUMNS), partition_by=["stage"])
 
@@ -197,65 +190,16 @@ def _records(replay: Replay, tables: str) -> DataFrame:
     return replay.source("records", captures.table_path(tables, schema.TOPIC_RECORDS), TOPIC_RECORD_SCHEMA)
 
 
-LEDGER = "topic string, partition int, offset long"
-
-
-def write_once(replay: Replay, name: str, records: DataFrame, write: Callable[[DataFrame, int], None]) -> None:
-    """Gives ``write`` each record of a stream once by (topic, partition, offset), however late it comes.
-
-    A ledger keeps the ids of earlier batches. A batch is compared with the part
-    of the ledger in its own range of offsets. ``write`` must replace what an
-    earlier attempt at the same batch number left, as the ledger does; then a
-    restart neither loses nor repeats records.
-    """
-    ledger = replay.path("ledger", name)
-    replay.spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(f"{ledger}/batch=-1")
-
-    def each(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            least, most = batch.agg(F.min("offset"), F.max("offset")).first()
-            seen = spark.read.schema(f"{LEDGER}, batch long").parquet(ledger)
-            seen = seen.where((F.col("batch") < number) & F.col("offset").between(least, most))
-            new = batch.dropDuplicates(RECORD_ID).join(seen, RECORD_ID, "left_anti")
-            write(new, number)
-            new.select(*RECORD_ID).write.mode("overwrite").parquet(f"{ledger}/batch={number}")
-        finally:
-            batch.unpersist()
-
-    replay.each_batch(name, records, each)
-
-
-EVENT_TABLES = {"click": "clicks", "display": "displays"}
-
-
-def _ingest(replay: Replay, tables: str) -> None:
-    """Clicks, displays and failed records, each to a table of its own."""
-    # The tables exist from the start, so that readers needn't wait for a first record.
-    for table in EVENT_TABLES.values():
-        make_folder(replay.spark, replay.path("out", table))
-
-    def write(records: DataFrame, number: int) -> None:
-        decoded = topics.decode_records(records).persist()
-        try:
-            for role, table in EVENT_TABLES.items():
-                events = topics.decoded_events(decoded.where(F.col("role") == role))
-                events.write.mode("overwrite").parquet(replay.path("out", table, f"batch={number}"))
-            failed = topics.quarantined(decoded)
-            failed.write.mode("overwrite").parquet(replay.path("out", "quarantine", f"batch={number}"))
-        finally:
-            decoded.unpersist()
-
-    write_once(replay, "events", _records(replay, tables), write)
+def _ingest(replay: Replay, records: DataFrame) -> None:
+    replay.each_batch("events", records, live.event_tables(replay.spark, replay.path("out"), replay.path("ledger", "events")))
 
 
 def ingest_topic_events(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Decoded clicks and displays, each record once, in separate tables; failures go to a quarantine table."""
     replay = Replay(spark, "ingest_topic_events", max_files_per_trigger)
-    _ingest(replay, tables)
+    _ingest(replay, _records(replay, tables))
     replay.replay()
-    clicks, displays = (replay.read(table).select(*topics.DECODED_COLUMNS) for table in EVENT_TABLES.values())
+    clicks, displays = (replay.read(table).select(*topics.DECODED_COLUMNS) for table in live.EVENT_TABLES.values())
     return clicks.unionByName(displays)
 
 
@@ -281,7 +225,8 @@ def archive_capture(spark: SparkSession, tables: str, max_files_per_trigger: int
         out = lines.write.mode("overwrite").partitionBy("topic").option("timestampFormat", ARCHIVE_TIME_FORMAT)
         out.json(replay.path("out", "archive", f"batch={number}"))
 
-    write_once(replay, "archive", _records(replay, tables), write)
+    once = live.once_per_record(spark, replay.path("ledger", "archive"), write)
+    replay.each_batch("archive", _records(replay, tables), once)
     replay.replay()
     archived = replay.read("archive", fmt="json", schema=ARCHIVE_SCHEMA, timestampFormat=ARCHIVE_TIME_FORMAT)
     return archived.select("topic", "partition", "offset", "broker_time", "line")
@@ -294,7 +239,6 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("timestamp", T.LongType()), T.StructField("ip", T.StringType()),
     T.StructField("impressionId", T.StringType()), T.StructField("event_time", T.TimestampType()),
 ])
-TOPIC_ORDER = ("timestamp", "partition", "offset")
 
 
 def _decoded_sentinel(spark: SparkSession, role: str) -> Callable[[], DataFrame]:
@@ -312,20 +256,33 @@ def stream_fraud_detection(spark: SparkSession, tables: str, delay: str = DELAY)
     ties ordered by (timestamp, partition, offset).
     """
     ingest = Replay(spark, "stream_fraud_detection_ingest")
-    _ingest(ingest, tables)
+    _ingest(ingest, _records(ingest, tables))
     ingest.replay()
     replay = Replay(spark, "stream_fraud_detection")
     clicks, displays = (
         _sound_clocks(replay, table, ingest.path("out", table), DECODED_SCHEMA, _decoded_sentinel(spark, role))
         .drop("role")
         .withWatermark("event_time", delay)
-        for role, table in EVENT_TABLES.items()
+        for role, table in live.EVENT_TABLES.items()
     )
-    _click_job(replay, clicks, displays, _blocklist(spark, tables), order=TOPIC_ORDER)
+    _click_job(replay, clicks, displays, _blocklist(spark, tables), order=live.TOPIC_ORDER)
     replay.replay()
     return _both_stages(replay)
 
 
+def live_fraud_logs(spark: SparkSession, tables: str, delay: str = DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fraud log lines of each detector, written while ingest runs beside detection on the same topics."""
+    replay = Replay(spark, "live_fraud_logs", max_files_per_trigger)
+    records = _records(replay, tables)
+    _ingest(replay, records)
+    clicks = live.clicks_in_time(records).select(*DECODED_SCHEMA.names)
+    clicks = clicks.unionByName(replay.end_of_input("clicks", DECODED_SCHEMA, _decoded_sentinel(spark, "click")))
+    for name, lines in live.fraud_logs(clicks, _blocklist(spark, tables), delay).items():
+        replay.output(name, lines, fmt="text", partition_by=["detector"])
+    replay.replay()
+    return live.read_fraud_logs(spark, replay.path("out"))
+
+
 # ---------------------------------------------------------------- late data
 
 def stream_late_drop(spark: SparkSession, tables: str, delay: str = "0 seconds", chunks: int = 48) -> DataFrame:

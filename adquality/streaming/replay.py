@@ -69,11 +69,14 @@ class Replay:
             data = data.where(only)
         if sentinel is None:
             return data
+        return data.unionByName(self.end_of_input(name, schema, sentinel))
+
+    def end_of_input(self, name: str, schema: StructType, sentinel: Callable[[], DataFrame]) -> DataFrame:
+        """The control folder of ``name`` as a stream, which delivers ``sentinel`` after the data."""
         control = self.path("control", name)
         make_folder(self.spark, control)
         self._controls[name] = (control, sentinel)
-        ctl = self.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(control)
-        return data.unionByName(ctl)
+        return self.spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(control)
 
     def output(self, name: str, frame: DataFrame, fmt: str = "parquet", partition_by=(), mode: str = "append",
                **options: str) -> None:
