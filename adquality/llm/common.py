@@ -10,25 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.session import run_folder
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written once to the shared work folder and read back.
-
-    Later steps then read a table that outlives lost executors, and whose size
-    Spark knows when it picks a join.
-    """
-    spark = frame.sparkSession
-    path = f"{run_folder(spark, job)}/table"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``frame`` has that name."""
     taken = {name.lower() for name in frame.columns}

@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import read_table, saved, unused_name
+from adquality.llm.common import read_table, unused_name
+from adquality.session import saved
 
 
 @dataclass(frozen=True)

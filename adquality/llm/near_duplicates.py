@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import lists_of, read_table, saved, struct_of, unused_name, utf8
-from adquality.llm.components import connected_components
+from adquality.llm.common import lists_of, read_table, struct_of, unused_name, utf8
+from adquality.operators.linking import connected_components
+from adquality.session import saved
 
 
 @dataclass(frozen=True)

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import read_table, saved
+from adquality.llm.common import read_table
+from adquality.session import saved
 
 PACKED = "part long, dims long, ids binary, vectors binary"
 LISTS = "block long, dims long, shard long, queries binary, ids binary, scores binary"

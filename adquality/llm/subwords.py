@@ -28,7 +28,8 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import lists_of, read_table, saved, struct_of, unused_name
+from adquality.llm.common import lists_of, read_table, struct_of, unused_name
+from adquality.session import saved
 
 SPACE = "▁"
 State = tuple[int, int]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adquality.llm import line_dedup, mixing, near_duplicates, quality, subwords
-from adquality.llm.common import read_table, saved
+from adquality.llm.common import read_table
+from adquality.session import saved
 
 
 def in_small_batches(spark: SparkSession) -> None:
