@@ -99,20 +99,21 @@ def train(found: list[np.ndarray], toxic: np.ndarray, share: float, settings: Fi
     classes are weighted.
     """
     known = telling_terms(found, toxic, settings)
-    present = np.zeros((len(found), len(known)))
+    present = np.zeros((len(found), len(known)), np.float32)
     for row, one in enumerate(found):
         present[row, np.isin(known, one, assume_unique=True)] = 1
     sizes = np.maximum([(toxic == 0).sum(), (toxic == 1).sum()], 1)
-    importance = np.where(toxic == 1, share / sizes[1], (1 - share) / sizes[0])
+    importance = np.where(toxic == 1, share / sizes[1], (1 - share) / sizes[0]).astype(np.float32)
+    wanted = toxic.astype(np.float32)
     rng = np.random.default_rng(settings.seed)
-    bias, weights = np.zeros(1), np.zeros(len(known))
-    factors = rng.normal(0, 0.05, (len(known), settings.factors))
+    bias, weights = np.zeros(1, np.float32), np.zeros(len(known), np.float32)
+    factors = rng.normal(0, 0.05, (len(known), settings.factors)).astype(np.float32)
     values = [bias, weights, factors]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     for step in range(1, settings.steps + 1):
         sums = present @ factors
         raw = bias + present @ weights + 0.5 * (sums**2 - present @ factors**2).sum(axis=1)
-        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic) * importance
+        error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - wanted) * importance
         pull = present.T @ error
         gradients = [
             np.array([error.sum()]),
