@@ -38,7 +38,7 @@ WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 LETTERS = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 ROWS_PER_BATCH = 1_000_000
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 HALF = math.log(0.5)
@@ -164,7 +164,7 @@ def packed(bytes_per_block: int):
                 "ids": pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.field(0)),
                 "learn": [rows.field(2).to_pylist()],
                 "size": [len(texts)],
-                "texts": [pa.compress(texts, "zstd", asbytes=True)],
+                "texts": [pa.Codec("zstd", compression_level=6).compress(texts, asbytes=True)],
             }
             return pa.RecordBatch.from_pydict(columns)
 
@@ -259,24 +259,30 @@ def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield pa.RecordBatch.from_pydict({"block": block, "key": keys[part], "n": counts[part].astype(np.int64)})
 
 
-def scored(blocks: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
-    """Each text of a block: tokens, tokens known from training, and both log probabilities."""
-    values = values.sort_values("key")
-    keys, value, base = (values[name].to_numpy() for name in ("key", "value", "base"))
-    found = []
-    for row in blocks.itertuples():
-        sums = np.zeros((5, len(row.ids)))
-        for grams, words in slices(row.size, row.texts):
-            at = np.searchsorted(keys, words.distinct)
-            for of, each in enumerate((np.ones(len(at)), value[at] > 0, base[at])):
-                sums[of] += np.bincount(words.text, each[words.place], len(row.ids))
-            each = value[np.searchsorted(keys, grams.distinct)]
-            sums[3] += np.bincount(grams.text, each[grams.place], len(row.ids))
-            sums[4] += np.bincount(grams.text, minlength=len(row.ids))
-        sums[4] = -sums[3] / math.log10(2) / sums[4]
-        columns = dict(zip(("n_tokens", "n_known", "base_score", "score", "bits_per_byte"), sums))
-        found.append(pd.DataFrame({"id": row.ids, **columns}).astype({"n_tokens": "int64", "n_known": "int64"}))
-    return pd.concat(found)
+def scorer(train_tokens: int, train_words: int):
+    """A function that scores the texts of a block by the values of its grams and the training counts of its words."""
+
+    def score(blocks: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        values = values.sort_values("key")
+        keys, value = np.append(values["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(values["value"].to_numpy(float), 0)
+        found = []
+        for row in blocks.itertuples():
+            sums = np.zeros((5, len(row.ids)))
+            for grams, words in slices(row.size, row.texts):
+                at = np.searchsorted(keys, words.distinct)
+                count = np.where(keys[at] == words.distinct, value[at], 0)
+                base = np.log10((count + 0.5) / (train_tokens + 0.5 * (train_words + 1)))
+                for of, each in enumerate((np.ones(len(at)), count > 0, base)):
+                    sums[of] += np.bincount(words.text, each[words.place], len(row.ids))
+                each = value[np.searchsorted(keys, grams.distinct)]
+                sums[3] += np.bincount(grams.text, each[grams.place], len(row.ids))
+                sums[4] += np.bincount(grams.text, minlength=len(row.ids))
+            sums[4] = -sums[3] / math.log10(2) / sums[4]
+            columns = dict(zip(("n_tokens", "n_known", "base_score", "score", "bits_per_byte"), sums))
+            found.append(pd.DataFrame({"id": row.ids, **columns}).astype({"n_tokens": "int64", "n_known": "int64"}))
+        return pd.concat(found)
+
+    return score
 
 
 # ---------------------------------------------------------------- the model on Spark
@@ -310,7 +316,7 @@ def gram_values(counts: DataFrame, grams_per_task: int) -> DataFrame:
 
 
 def text_scores(
-    docs: DataFrame, doc_id: str, text: str, learn: Column, bytes_per_block: int = 32_000_000, grams_per_task: int = 500_000
+    docs: DataFrame, doc_id: str, text: str, learn: Column, bytes_per_block: int = 64_000_000, grams_per_task: int = 500_000
 ) -> DataFrame:
     """Log10 probability of every text, learnt from the rows where ``learn`` holds.
 
@@ -333,17 +339,16 @@ def text_scores(
     blocks = saved(blocks, "text-blocks")
     asked = saved(blocks.mapInArrow(block_keys, "block long, key long, n long"), "text-keys")
     counts = saved(asked.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
-    words = counts.where("key < 0")
-    known = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).head()
-    base = F.log10((F.col("n") + 0.5) / (known[0] + 0.5 * (known[1] + 1)))
-    values = gram_values(counts.where("key >= 0"), grams_per_task).withColumn("base", F.lit(None).cast("double"))
-    values = values.unionByName(words.select("key", F.col("n").cast("double").alias("value"), base.alias("base")))
-    answers = asked.select("block", "key").join(values, "key")
-
+    # Words without a row are unknown.
+    words = counts.where("key < 0 and n > 0").select("key", F.col("n").cast("double").alias("value"))
+    train_tokens, train_words = words.agg(F.coalesce(F.sum("value"), F.lit(0)).cast("long"), F.count("*")).head()
+    values = gram_values(counts.where("key >= 0"), grams_per_task).unionByName(words)
+    # Single precision halves what goes back, and is about a ten-millionth off.
+    answers = asked.select("block", "key").join(values.select("key", F.col("value").cast("float")), "key")
     result = blocks.select("block", "ids", "size", "texts").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        scored, f"id {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
+        scorer(train_tokens, train_words), f"id {kind}, n_tokens long, n_known long, base_score double, score double, bits_per_byte double"
     )
-    total = F.lit(known[0]).cast("long").alias("train_tokens")
+    total = F.lit(train_tokens).cast("long").alias("train_tokens")
     return result.select(F.col("id").alias(doc_id), "n_tokens", "n_known", total, "base_score", "score", "bits_per_byte")
 
 

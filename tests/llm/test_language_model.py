@@ -100,7 +100,7 @@ def test_scores_equal_a_plain_recursion(spark, learn):
     got = sorted(map(tuple, got.collect()))
     assert [row[:4] for row in got] == sorted(row[:4] for row in want)
     for row, other in zip(got, sorted(want)):
-        assert row[4:6] == pytest.approx(other[4:], rel=1e-9)
+        assert row[4:6] == pytest.approx(other[4:], rel=1e-6)
 
 
 def test_slices_change_nothing(spark, monkeypatch):
