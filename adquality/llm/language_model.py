@@ -38,8 +38,8 @@ WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 LETTERS = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
-SLICE_BYTES = 2_000_000
-ROWS_PER_BATCH = 1_000_000
+SLICE_BYTES = 1_000_000
+ROWS_PER_BATCH = 100_000
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 HALF = math.log(0.5)
 TABLE = 4096
@@ -248,15 +248,16 @@ def block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             learn = np.array(row["learn"], float)
-            total: list[tuple[np.ndarray, np.ndarray]] = []
+            parts = [(np.zeros(0, np.int64), np.zeros(0))]
             for both in slices(row["size"], row["texts"]):
-                fresh = [(one.distinct, np.bincount(one.place, learn[one.text], len(one.distinct))) for one in both]
-                total = [counted([*total, *fresh])]
-            for keys, counts in total:
-                for start in range(0, len(keys), ROWS_PER_BATCH):
-                    part = slice(start, start + ROWS_PER_BATCH)
-                    block = np.full(len(keys[part]), row["block"], np.int64)
-                    yield pa.RecordBatch.from_pydict({"block": block, "key": keys[part], "n": counts[part].astype(np.int64)})
+                parts += [(one.distinct, np.bincount(one.place, learn[one.text], len(one.distinct))) for one in both]
+                if sum(len(keys) for keys, _ in parts[1:]) > len(parts[0][0]):
+                    parts = [counted(parts)]
+            keys, counts = counted(parts)
+            for start in range(0, len(keys), ROWS_PER_BATCH):
+                part = slice(start, start + ROWS_PER_BATCH)
+                block = np.full(len(keys[part]), row["block"], np.int64)
+                yield pa.RecordBatch.from_pydict({"block": block, "key": keys[part], "n": counts[part].astype(np.int64)})
 
 
 def scorer(train_tokens: int, train_words: int):
@@ -316,7 +317,7 @@ def gram_values(counts: DataFrame, grams_per_task: int) -> DataFrame:
 
 
 def text_scores(
-    docs: DataFrame, doc_id: str, text: str, learn: Column, bytes_per_block: int = 64_000_000, grams_per_task: int = 500_000
+    docs: DataFrame, doc_id: str, text: str, learn: Column, bytes_per_block: int = 64_000_000, grams_per_task: int = 100_000
 ) -> DataFrame:
     """Log10 probability of every text, learnt from the rows where ``learn`` holds.
 
