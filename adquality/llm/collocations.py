@@ -1,13 +1,15 @@
 """Phrases whose words occur together more often than by chance, by Toivonen's method.
 
 A sample of the texts proposes the phrases that may be frequent. One pass over all
-texts then counts these exactly, and with them their border: phrases that are not
+texts then counts these, and with them their border: phrases that are not
 proposed, but whose parts all are. If a border phrase turns out to be frequent, the
-sample has missed it and perhaps longer ones, so another pass counts what that
-phrase newly admits, until nothing more is missed. The result is exact.
+sample has missed it and perhaps longer ones, so another pass counts what such
+phrases newly admit, at all lengths, and then nothing is missed.
 
-Texts learn of the proposed phrases from a bit table of fixed size. A phrase that
-is taken for another there is only counted in vain.
+Until then phrases are known by a hash, which is much shorter. A last pass counts
+the frequent ones by their words, so the result is exact. Texts learn which phrases
+are meant from a bit table of fixed size. A phrase that is taken for another there
+is only counted in vain.
 """
 
 from __future__ import annotations
@@ -34,7 +36,8 @@ BETWEEN_WORDS = re.compile(rb"[ \t\xff]")
 SLICE_BYTES = 4_000_000
 #: The bit table takes 2^23 bytes.
 TABLE_WORDS = 1 << 20
-COUNTS = "lang string, phrase string, words long, key long, n long"
+KEY_COUNTS = "words long, key long, n long"
+PHRASE_COUNTS = "lang string, phrase string, words long, n long"
 
 
 # ---------------------------------------------------------------- counting in texts
@@ -67,12 +70,13 @@ def token_slices(text: bytes, overlap: int) -> Iterator[tuple[list[bytes], int]]
 
 
 def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, proposed: Phrases,
-                  done: Phrases | None) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
-    """For each length, the phrases to count, their keys and how often they occur.
+                  done: Phrases | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the phrases to count: where each stands, its key and how often it occurs.
 
     Those are all words, and all phrases of which both parts, without the last and
     without the first word, are ``proposed``. Phrases that were counted when
-    ``done`` was proposed are left out. An occurrence that ends within the first
+    ``done`` was proposed are left out, and any other one counts as proposed for
+    longer ones, so that one such pass leaves no gap. An occurrence that ends within the first
     ``counted`` tokens belongs to the slice before.
     """
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
@@ -88,11 +92,10 @@ def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, pr
         chosen = np.flatnonzero(fresh & (n > 0))
         example = np.zeros(len(keys), np.int64)
         example[phrase] = starts
-        texts = [b" ".join(tokens[at : at + length]) for at in example[chosen].tolist()]
-        yield length, texts, keys[chosen], n[chosen]
+        yield length, example[chosen], keys[chosen], n[chosen]
         if length == longest:
             return
-        passes = proposed.has(keys)[phrase]
+        passes = (proposed.has(keys) | (fresh if done else False))[phrase]
         old = done.has(keys)[phrase] if done else np.zeros(len(phrase), bool)
         # A longer phrase joins two that start one after the other.
         joined = np.flatnonzero(passes[:-1] & passes[1:] & (np.diff(starts) == 1))
@@ -105,28 +108,48 @@ def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, pr
         starts, phrase = starts[joined], pair
 
 
-def counter(longest: int, proposed, done):
-    """A function over batches of language and text; ``proposed`` and ``done`` are broadcasts or None."""
+def slices_by_language(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[tuple[str, int, list[bytes], int]]:
+    """Each slice of the texts of a language with its name and the seed of its hashes."""
+    for batch in batches:
+        texts: dict[str, list[bytes]] = {}
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
+            texts.setdefault(lang, []).append(text)
+        for lang, of in texts.items():
+            seed = xxhash.xxh3_64_intdigest(lang.encode())
+            for tokens, counted in token_slices(END.join(of).translate(PIECES), overlap):
+                yield lang, seed, tokens, counted
+
+
+def key_counter(longest: int, proposed, done):
+    """Counts phrases by key; ``proposed`` and ``done`` are broadcast bit tables or None."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = Phrases(proposed and proposed.value), Phrases(done.value) if done else None
-        for batch in batches:
-            texts: dict[str, list[bytes]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-                texts.setdefault(lang, []).append(text)
-            for lang, of in texts.items():
-                seed = xxhash.xxh3_64_intdigest(lang.encode())
-                for tokens, counted in token_slices(END.join(of).translate(PIECES), longest - 1):
-                    for length, phrases, keys, n in phrase_counts(tokens, counted, longest, seed, now, before):
-                        if length == 1 and not before:
-                            phrases, keys, n = [*phrases, b""], np.append(keys, np.uint64(0)), np.append(n, n.sum())
-                        yield pa.RecordBatch.from_pydict({
-                            "lang": pa.array([lang] * len(n), pa.string()),
-                            "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                            "words": np.array([length if phrase else 0 for phrase in phrases], np.int64),
-                            "key": keys.view(np.int64),
-                            "n": n,
-                        })
+        for _, seed, tokens, counted in slices_by_language(batches, longest - 1):
+            for length, _, keys, n in phrase_counts(tokens, counted, longest, seed, now, before):
+                yield pa.RecordBatch.from_pydict({"words": np.full(len(n), length), "key": keys.view(np.int64), "n": n})
+
+    return count
+
+
+def phrase_counter(longest: int, frequent):
+    """Counts the ``frequent`` phrases by their words, and under an empty phrase all words of a language."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = Phrases(frequent.value)
+        for lang, seed, tokens, counted in slices_by_language(batches, longest - 1):
+            for length, places, keys, n in phrase_counts(tokens, counted, longest, seed, wanted, None):
+                own = wanted.has(keys)
+                phrases = [b" ".join(tokens[at : at + length]) for at in places[own].tolist()]
+                lengths, counts = np.full(len(phrases), length), n[own]
+                if length == 1:
+                    phrases, lengths, counts = [*phrases, b""], np.append(lengths, 0), np.append(counts, n.sum())
+                yield pa.RecordBatch.from_pydict({
+                    "lang": pa.array([lang] * len(phrases), pa.string()),
+                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
+                    "words": lengths,
+                    "n": counts,
+                })
 
     return count
 
@@ -149,30 +172,27 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, sample: flo
     """
     spark = texts.sparkSession
 
-    def totals(rows: DataFrame, proposed, done, least: int) -> DataFrame:
-        counts = rows.mapInArrow(counter(longest, proposed, done), COUNTS)
-        counts = counts.groupBy("lang", "phrase", "words").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
-        return counts.where(F.col("n") >= least)
+    def keys(rows: DataFrame, proposed, done, least: int) -> DataFrame:
+        counts = rows.mapInArrow(key_counter(longest, proposed, done), KEY_COUNTS)
+        return counts.groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
     # What occurs min_count times is in the sample this often, but for three standard deviations.
     expected = sample * min_count
     least = max(1, math.floor(expected - 3 * math.sqrt(expected)))
-    extended = F.col("words").between(1, longest - 1)
-    bits = bits_of(totals(texts.sample(sample, seed=1), None, None, least).where(extended))
-    found, done = None, None
-    while True:
-        proposed = spark.sparkContext.broadcast(bits)
-        new = saved(totals(texts, proposed, done, min_count), "frequent-phrases")
-        found = new if found is None else found.unionByName(new)
-        more = bits | bits_of(new.where(extended))
-        if (more == bits).all():
-            return found.drop("key")
-        bits, done = more, proposed
+    extended = F.col("words") < longest
+    bits = bits_of(keys(texts.sample(sample, seed=1), None, None, least).where(extended))
+    proposed = spark.sparkContext.broadcast(bits)
+    found = saved(keys(texts, proposed, None, min_count), "frequent-phrases")
+    frequent, more = bits_of(found), bits | bits_of(found.where(extended))
+    if (more != bits).any():
+        frequent |= bits_of(keys(texts, spark.sparkContext.broadcast(more), proposed, min_count))
+    counts = texts.mapInArrow(phrase_counter(longest, spark.sparkContext.broadcast(frequent)), PHRASE_COUNTS)
+    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
 def collocations(
     docs: DataFrame, text: str = "text", lang: str = "lang", min_count: int = 100, longest: int = 5, per_lang: int = 2000,
-    absorbed_percent: int = 100, sample: float = 0.1,
+    absorbed_percent: int = 100, sample: float = 0.15,
 ) -> DataFrame:
     """The ``per_lang`` strongest phrases of two to ``longest`` words in each language.
 
@@ -188,7 +208,7 @@ def collocations(
     comes first in byte order. Other columns play no part.
     """
     texts = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
-    counts = frequent_phrases(texts, min_count, longest, sample)
+    counts = saved(frequent_phrases(texts, min_count, longest, sample), "phrase-counts")
     phrases = counts.where("words > 1").withColumn("word", F.split("phrase", " ")).withColumnRenamed("n", "a")
 
     def part(start, length):

@@ -75,8 +75,8 @@ def test_slices_share_words_and_count_each_phrase_once(monkeypatch):
         monkeypatch.setattr(collocations, "SLICE_BYTES", size)
         counts = Counter()
         for tokens, counted in collocations.token_slices(text, 4):
-            for _, phrases, _, n in collocations.phrase_counts(tokens, counted, 5, 0, collocations.Phrases(), None):
-                counts.update(dict(zip(phrases, n.tolist())))
+            for length, places, _, n in collocations.phrase_counts(tokens, counted, 5, 0, collocations.Phrases(), None):
+                counts.update({b" ".join(tokens[at : at + length]): count for at, count in zip(places.tolist(), n.tolist())})
         whole = whole or counts
         assert counts == whole
     assert whole[b"a b c"] == 3 and whole[b"b a"] == 0
