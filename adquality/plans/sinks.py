@@ -42,13 +42,15 @@ def read_ctr_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_blocklist_rows(blocklist: DataFrame, addresses: DataFrame, source: str = "analysis") -> DataFrame:
-    """Rows for the addresses not already listed, each once, stamped with the run time."""
-    fresh = addresses.select("ip").where(F.col("ip").isNotNull()).distinct().join(
-        blocklist.select("ip"), "ip", "left_anti"
-    )
-    return fresh.select(
-        "ip", F.current_timestamp().alias("listed_at"), F.lit(source).alias("source"),
-        F.lit(None).cast("string").alias("note"),
+    """Rows for the addresses not already listed, each once.
+
+    They are stamped with the least ``listed_at`` of the address, or with the run
+    time if ``addresses`` has no such column.
+    """
+    listed_at = F.min("listed_at") if "listed_at" in addresses.columns else F.current_timestamp()
+    fresh = addresses.where(F.col("ip").isNotNull()).groupBy("ip").agg(listed_at.alias("listed_at"))
+    return fresh.join(blocklist.select("ip"), "ip", "left_anti").select(
+        "ip", "listed_at", F.lit(source).alias("source"), F.lit(None).cast("string").alias("note"),
     )
 
 

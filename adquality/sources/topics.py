@@ -11,6 +11,7 @@ reason instead of stopping the job.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +88,8 @@ def _field_text(name: str) -> Column:
     return F.when(kind == "string", value).when(kind == "number", F.coalesce(F.try_element_at(sent, F.lit(1)), value))
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """Every record with its decoded fields and ``reason`` (null when it decodes).
+def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every record with its decoded fields, the columns to ``keep``, and ``reason`` (null when it decodes).
 
     ``reason`` is ``malformed`` when the value is null, empty, not JSON or not a
     JSON object; otherwise ``missing_field`` when one of the five fields is
@@ -116,6 +117,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         timestamp.alias("timestamp"),
         F.col("_text").alias("value"),
         reason.alias("reason"),
+        *keep,
     )
     out = out.withColumn("event_time", event_time("timestamp"))
     return observe_decoding(out)

@@ -24,7 +24,7 @@ from adquality.operators import attribution, ctr, rules
 from adquality.plans import cleaning
 from adquality.schema import CAPTURE_SCHEMA, EVENT_COLUMNS, TOPIC_RECORD_SCHEMA
 from adquality.sources import captures, topics
-from adquality.streaming import live, stateful
+from adquality.streaming import live, results, stateful
 from adquality.streaming.replay import SENTINEL_SECONDS, SENTINEL_UID, Replay, event_sentinel
 from adquality.streaming.sources import ahead_of_clock, with_event_time
 
@@ -283,6 +283,90 @@ def live_fraud_logs(spark: SparkSession, tables: str, delay: str = DELAY, max_fi
     return live.read_fraud_logs(spark, replay.path("out"))
 
 
+# ---------------------------------------------------------------- results that take late events in
+
+def _each_record_once(replay: Replay, tables: str, name: str, update: live.BatchWriter) -> None:
+    replay.each_batch(name, _records(replay, tables), live.once_per_record(replay.spark, replay.path("ledger", name), update))
+    replay.replay()
+
+
+def live_two_stream_detection(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clean clicks with the clean display of their minute, and logs of what each rule finds on both topics."""
+    replay = Replay(spark, "live_two_stream_detection", max_files_per_trigger)
+    found = results.SlotResult(spark, replay.path("out"), results.two_stream_logs(_blocklist(spark, tables)))
+    _each_record_once(replay, tables, "two_streams", found.update)
+    clean = results.with_record_id(results.with_record_id(found.read().where(F.col("log") == "clean")), "display_seq", "display_")
+    start = (F.col("timestamp") - F.col("timestamp") % rules.IP_WINDOW_SECONDS).alias("window_start")
+    return clean.select("uid", start, "impressionId", "partition", "offset", "timestamp", "ip",
+                        "display_partition", "display_offset", "display_timestamp")
+
+
+def live_billing(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One charge per impression, for the first clean click that answers a display of the ten minutes before.
+
+    Charges go to a ledger as they are found, each impression once.
+    """
+    replay = Replay(spark, "live_billing", max_files_per_trigger)
+    backed = results.SlotResult(spark, replay.path("out"), results.backed_clicks(_blocklist(spark, tables)), reach=1)
+
+    def update(records: DataFrame, number: int) -> None:
+        backed.update(records, number)
+        results.log_once(results.first_per_impression(backed.read()), ["uid", "impressionId"], replay.path("out", "ledger"), number)
+
+    _each_record_once(replay, tables, "billing", update)
+    charged = results.with_record_id(results.first_per_impression(backed.read()))
+    return charged.select("uid", "impressionId", "partition", "offset", "timestamp", "ip", "display_timestamp")
+
+
+def live_fraud_incidents(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None,
+                         quiet_seconds: int = 900) -> DataFrame:
+    """Runs of minutes in which a user's clicks break a rule.
+
+    An incident is reported once, when ``quiet_seconds`` have passed since its end by the broker's clock.
+    """
+    replay = Replay(spark, "live_fraud_incidents", max_files_per_trigger)
+    minutes = results.SlotResult(
+        spark, replay.path("out"), results.flagged_minutes(_blocklist(spark, tables)), reach=1, trust_clients=False
+    )
+
+    def update(records: DataFrame, number: int) -> None:
+        minutes.update(records, number)
+        now = records.agg(F.unix_seconds(F.max("timestamp"))).first()[0] or 0
+        ended = results.incidents(minutes.read()).where(F.col("end_time") < now - quiet_seconds)
+        results.log_once(ended, ["uid", "start_time"], replay.path("out", "reports"), number)
+
+    _each_record_once(replay, tables, "incidents", update)
+    return results.incidents(minutes.read())
+
+
+def live_blocklist(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clicks from addresses that were blocked when they came, under a blocklist that grows meanwhile."""
+    replay = Replay(spark, "live_blocklist", max_files_per_trigger)
+    blocklist = replay.path("ip_blocklist")
+    _blocklist(spark, tables).write.parquet(blocklist)
+    rule = results.LiveBlocklist(spark, replay.path("out"), blocklist)
+    _each_record_once(replay, tables, "blocklist", rule.update)
+    blocked = results.with_record_id(rule.blocked_clicks())
+    return blocked.select("partition", "offset", "uid", "timestamp", "ip", "impressionId", "blocked_since")
+
+
+def live_ingest_health(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per topic and minute of arrival, how many records came in time, late, ahead of the clock, broken or again."""
+    replay = Replay(spark, "live_ingest_health", max_files_per_trigger)
+    out = replay.path("out")
+    once = live.once_per_record(
+        spark, replay.path("ledger"), lambda new, number: results.put(results.arrivals_of(new), f"{out}/arrivals", number)
+    )
+
+    def update(batch: DataFrame, number: int) -> None:
+        results.put(results.rows_of(batch), f"{out}/rows", number)
+        once(batch, number)
+
+    replay.each_batch("health", _records(replay, tables), update)
+    replay.replay()
+    return results.ingest_health(spark, out)
+
+
 # ---------------------------------------------------------------- late data
 
 def stream_late_drop(spark: SparkSession, tables: str, delay: str = "0 seconds", chunks: int = 48) -> DataFrame:
