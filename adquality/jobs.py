@@ -224,11 +224,20 @@ def ctr_restatement(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clicks and displays
 
+def _billed(spark: SparkSession, tables: str, blocklist: DataFrame) -> DataFrame:
+    clean = cleaning.clean_clicks_lossless(_clicks(spark, tables).dropDuplicates(["seq"]), blocklist)
+    return saved(attribution.billable_clicks(clean, _displays(spark, tables)), "billable_clicks")
+
+
 def billable_clicks(spark: SparkSession, tables: str) -> DataFrame:
     """Clean clicks to charge for, each impression once, written as a table and read back."""
-    clicks = _clicks(spark, tables).dropDuplicates(["seq"])
-    clean = cleaning.clean_clicks_lossless(clicks, _blocklist(spark, tables))
-    return saved(attribution.billable_clicks(clean, _displays(spark, tables)), "billable_clicks")
+    return _billed(spark, tables, _blocklist(spark, tables))
+
+
+def billing_adjustments(spark: SparkSession, tables: str) -> DataFrame:
+    """Refunds and late charges once the heavy addresses count as blocked, written as a table and read back."""
+    before, after = (_billed(spark, tables, blocklist) for blocklist in (_blocklist(spark, tables), refresh_blocklist(spark, tables)))
+    return saved(attribution.billing_adjustments(before, after), "billing_adjustments")
 
 
 def click_display_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -85,3 +85,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     path, store = _store_path(spark, path)
     store.mkdirs(path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders at ``path``; none if it doesn't exist."""
+    path, store = _store_path(spark, path)
+    return [one.getPath().getName() for one in store.listStatus(path) if one.isDirectory()] if store.exists(path) else []
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has made itself in this run."""
+    path, store = _store_path(spark, path)
+    store.delete(path, True)

@@ -24,7 +24,7 @@ from adquality.operators import attribution, ctr, rules
 from adquality.plans import cleaning
 from adquality.schema import CAPTURE_SCHEMA, EVENT_COLUMNS, TOPIC_RECORD_SCHEMA
 from adquality.sources import captures, topics
-from adquality.streaming import live, results, stateful
+from adquality.streaming import batches, live, results, stateful
 from adquality.streaming.replay import SENTINEL_SECONDS, SENTINEL_UID, Replay, event_sentinel
 from adquality.streaming.sources import ahead_of_clock, with_event_time
 
@@ -203,6 +203,39 @@ def ingest_topic_events(spark: SparkSession, tables: str, max_files_per_trigger:
     return clicks.unionByName(displays)
 
 
+def compact_event_store(spark: SparkSession, tables: str, chunks: int = 8, merge_every: int = 3) -> DataFrame:
+    """Small-file care of the event tables: ingest in many batches, merged every few, with an account of all offsets.
+
+    The records are first laid out in ``chunks`` files, one for each batch.
+    """
+    replay = Replay(spark, "compact_event_store", max_files_per_trigger=1)
+    staged, out, ledger = replay.path("staged"), replay.path("out"), replay.path("ledger")
+    topics.read_topic_records(spark, tables, schema.TOPIC_RECORDS).repartition(chunks).write.parquet(staged)
+    ingest, made = live.event_tables(spark, out, ledger), set()
+
+    def update(batch: DataFrame, number: int) -> None:
+        ingest(batch, number)
+        made.update(f"{path}/batch={number}" for path in (ledger, *(f"{out}/{name}" for name in live.EVENT_SCHEMAS)))
+        if number % merge_every == merge_every - 1:
+            batches.remove_replaced(spark, live.merge_event_tables(spark, out, ledger), made)
+
+    replay.each_batch("events", replay.source("records", staged, TOPIC_RECORD_SCHEMA), update)
+    replay.replay()
+    batches.remove_replaced(spark, live.merge_event_tables(spark, out, ledger), made)
+    return offset_account(*(live.read_event_table(spark, out, name) for name in live.EVENT_SCHEMAS))
+
+
+def offset_account(clicks: DataFrame, displays: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per topic and partition, the span of offsets, what is known of them, and how many are missing."""
+    parts = [table.select(*schema.RECORD_ID, F.lit(good).alias("good")) for table, good in ((clicks, True), (displays, True), (quarantine, False))]
+    held = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count_if("good").alias("events"), F.count_if(~F.col("good")).alias("quarantined"),
+    )
+    missing = F.col("last_offset") - F.col("first_offset") + 1 - F.col("events") - F.col("quarantined")
+    return held.withColumn("missing", missing)
+
+
 # Broker times keep their microseconds in the archive.
 ARCHIVE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 ARCHIVE_SCHEMA = T.StructType([
@@ -270,17 +303,14 @@ def stream_fraud_detection(spark: SparkSession, tables: str, delay: str = DELAY)
     return _both_stages(replay)
 
 
-def live_fraud_logs(spark: SparkSession, tables: str, delay: str = DELAY, max_files_per_trigger: int | None = None) -> DataFrame:
+def live_fraud_logs(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Fraud log lines of each detector, written while ingest runs beside detection on the same topics."""
     replay = Replay(spark, "live_fraud_logs", max_files_per_trigger)
-    records = _records(replay, tables)
+    records, blocklist, logs = _records(replay, tables), _blocklist(spark, tables), replay.path("out", "detection")
     _ingest(replay, records)
-    clicks = live.clicks_in_time(records).select(*DECODED_SCHEMA.names)
-    clicks = clicks.unionByName(replay.end_of_input("clicks", DECODED_SCHEMA, _decoded_sentinel(spark, "click")))
-    for name, lines in live.fraud_logs(clicks, _blocklist(spark, tables), delay).items():
-        replay.output(name, lines, fmt="text", partition_by=["detector"])
+    replay.each_batch("logs", records, live.once_per_record(spark, replay.path("ledger", "logs"), live.fraud_logs(spark, blocklist, logs)))
     replay.replay()
-    return live.read_fraud_logs(spark, replay.path("out"))
+    return live.read_fraud_logs(spark, logs)
 
 
 # ---------------------------------------------------------------- results that take late events in
@@ -311,7 +341,7 @@ def live_billing(spark: SparkSession, tables: str, max_files_per_trigger: int |
 
     def update(records: DataFrame, number: int) -> None:
         backed.update(records, number)
-        results.log_once(results.first_per_impression(backed.read()), ["uid", "impressionId"], replay.path("out", "ledger"), number)
+        batches.log_once(results.first_per_impression(backed.read()), ["uid", "impressionId"], replay.path("out", "ledger"), number)
 
     _each_record_once(replay, tables, "billing", update)
     charged = results.with_record_id(results.first_per_impression(backed.read()))
@@ -333,7 +363,7 @@ def live_fraud_incidents(spark: SparkSession, tables: str, max_files_per_trigger
         minutes.update(records, number)
         now = records.agg(F.unix_seconds(F.max("timestamp"))).first()[0] or 0
         ended = results.incidents(minutes.read()).where(F.col("end_time") < now - quiet_seconds)
-        results.log_once(ended, ["uid", "start_time"], replay.path("out", "reports"), number)
+        batches.log_once(ended, ["uid", "start_time"], replay.path("out", "reports"), number)
 
     _each_record_once(replay, tables, "incidents", update)
     return results.incidents(minutes.read())
@@ -355,11 +385,11 @@ def live_ingest_health(spark: SparkSession, tables: str, max_files_per_trigger:
     replay = Replay(spark, "live_ingest_health", max_files_per_trigger)
     out = replay.path("out")
     once = live.once_per_record(
-        spark, replay.path("ledger"), lambda new, number: results.put(results.arrivals_of(new), f"{out}/arrivals", number)
+        spark, replay.path("ledger"), lambda new, number: batches.put(results.arrivals_of(new), f"{out}/arrivals", number)
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        results.put(results.rows_of(batch), f"{out}/rows", number)
+        batches.put(results.rows_of(batch), f"{out}/rows", number)
         once(batch, number)
 
     replay.each_batch("health", _records(replay, tables), update)

@@ -16,15 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adquality.functions.columns import event_line
 from adquality.operators import rules
-from adquality.schema import EVENT_COLUMNS, RECORD_ID
+from adquality.schema import RECORD_ID
 from adquality.session import make_folder
 from adquality.sources import topics
-from adquality.streaming.sources import ahead_of_clock
+from adquality.streaming import results
+from adquality.streaming.batches import ROWS_PER_FILE, merge_batches, put, stored_table
 
 DELAY = "15 minutes"
 TOPIC_ORDER = ("timestamp", "partition", "offset")
 EVENT_TABLES = {"click": "clicks", "display": "displays"}
 LEDGER = "topic string, partition int, offset long"
+EVENTS = f"{LEDGER}, role string, eventType string, uid string, timestamp long, ip string, impressionId string, event_time timestamp"
+EVENT_SCHEMAS = {"clicks": EVENTS, "displays": EVENTS, "quarantine": f"{LEDGER}, value string, reason string"}
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -37,23 +40,36 @@ def once_per_record(spark: SparkSession, ledger: str, write: BatchWriter) -> Bat
     an earlier attempt at the same batch number left, as the ledger does; then a
     restart neither loses nor repeats records.
     """
-    spark.createDataFrame([], LEDGER).write.mode("ignore").parquet(f"{ledger}/batch=-1")
 
     def each(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
         try:
             least, most = batch.agg(F.min("offset"), F.max("offset")).first()
-            seen = batch.sparkSession.read.schema(f"{LEDGER}, batch long").parquet(ledger)
+            seen = stored_table(spark, ledger, LEDGER)
             seen = seen.where((F.col("batch") < number) & F.col("offset").between(least, most))
             new = batch.dropDuplicates(RECORD_ID).join(seen, RECORD_ID, "left_anti")
             write(new, number)
-            new.select(*RECORD_ID).write.mode("overwrite").parquet(f"{ledger}/batch={number}")
+            put(new.select(*RECORD_ID), ledger, number)
         finally:
             batch.unpersist()
 
     return each
 
 
+def merge_event_tables(spark: SparkSession, folder: str, ledger: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Merges the small files of the event tables and their ledger; returns the folders that are no longer needed.
+
+    Ingest may go on meanwhile. Readers should use ``read_event_table``.
+    """
+    tables = {f"{folder}/{name}": schema for name, schema in EVENT_SCHEMAS.items()} | {ledger: LEDGER}
+    return [old for path, schema in tables.items() for old in merge_batches(spark, path, schema, RECORD_ID, rows_per_file)]
+
+
+def read_event_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``clicks``, ``displays`` or ``quarantine``, each record once, merged or not."""
+    return stored_table(spark, f"{folder}/{name}", EVENT_SCHEMAS[name]).drop("batch")
+
+
 def event_tables(spark: SparkSession, folder: str, ledger: str) -> BatchWriter:
     """Writes clicks, displays and failed records to a table each under ``folder``."""
     # The tables exist from the start, so that readers needn't wait for a first record.
@@ -73,15 +89,6 @@ def event_tables(spark: SparkSession, folder: str, ledger: str) -> BatchWriter:
     return once_per_record(spark, ledger, write)
 
 
-def clicks_in_time(records: DataFrame) -> DataFrame:
-    """The clicks among topic records, without those stamped in the future.
-
-    One of those would make all others late. They stay in the table of clicks.
-    """
-    decoded = topics.decode_events(records)
-    return decoded.where((F.col("role") == "click") & ~ahead_of_clock())
-
-
 def _logged_columns(clicks: DataFrame) -> list[str]:
     return [name for name in clicks.columns if name != "event_time"]
 
@@ -117,44 +124,44 @@ def crowded_windows(clicks: DataFrame, blocklist: DataFrame, order: Sequence[str
     return flagged.select("uid", "found.detector", "found.event.*").select("detector", *columns)
 
 
-def fraud_logs(clicks: DataFrame, blocklist: DataFrame, delay: str = DELAY) -> dict[str, DataFrame]:
-    """Log lines by ``detector`` for decoded clicks, each record judged once; one query is meant for each entry.
+def fraud_logs(spark: SparkSession, blocklist: DataFrame, folder: str) -> BatchWriter:
+    """Logs the fraud events of each detector as text lines under ``folder``, for records that come once each.
 
-    A copy of a record is told by its id within ``delay``; one that comes later is
-    behind the watermark, where no window takes it. Two queries, because Spark moves
-    the watermark of only one branch when a query removes copies in two.
+    A batch logs anew the hours of event time that its clicks belong to, so late
+    clicks are judged with the others of their windows, and the last log of an hour counts.
     """
-    once = clicks.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(RECORD_ID)
-    events = once.select(*RECORD_ID, *[name for name in EVENT_COLUMNS if name != "seq"], "event_time")
-    found = {
-        "listed_clicks": listed_clicks(events, blocklist),
-        "crowded_windows": crowded_windows(events, blocklist, TOPIC_ORDER),
-    }
-    return {name: frauds.select("detector", event_line().alias("line")) for name, frauds in found.items()}
+    found = results.SlotResult(spark, folder, results.click_logs(blocklist))
+
+    def write(records: DataFrame, number: int) -> None:
+        found.update(records, number)
+        lines = found.results().where(F.col("batch") == number).select("slot", F.col("log").alias("detector"), event_line().alias("line"))
+        lines.write.mode("overwrite").partitionBy("slot", "detector").text(f"{folder}/logs/batch={number}")
+
+    return write
 
 
 def read_fraud_logs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line that the detectors have logged under ``folder`` so far."""
-    logs = []
-    for name in ("listed_clicks", "crowded_windows"):
-        log = spark.read.text(f"{folder}/{name}")
-        # Without a first line there is no folder of a detector yet.
-        detector = F.col("detector") if "detector" in log.columns else F.lit(None).cast("string").alias("detector")
-        logs.append(log.select(detector, F.col("value").alias("line")))
-    return logs[0].unionByName(logs[1])
+    """The lines that the detectors have logged under ``folder`` so far."""
+    lines = spark.read.text(f"{folder}/logs")
+    if "detector" not in lines.columns:  # No line has been logged yet.
+        return spark.createDataFrame([], "detector string, line string")
+    return results.newest(lines, folder).select("detector", F.col("value").alias("line"))
 
 
-def start(records: DataFrame, blocklist: DataFrame, folder: str, delay: str = DELAY, **trigger) -> list[StreamingQuery]:
+def start(records: DataFrame, blocklist: DataFrame, folder: str, **trigger) -> list[StreamingQuery]:
     """Starts ingest and detection on a stream of topic records, and returns the running queries.
 
     Tables, logs and checkpoints go to ``folder``; a second start with the same
     folder goes on where the first one stopped. ``trigger`` is passed on to Spark,
     such as ``processingTime="10 seconds"``.
     """
-    writers = {"ingest": records.writeStream.foreachBatch(event_tables(records.sparkSession, folder, f"{folder}/ledger"))}
-    for name, lines in fraud_logs(clicks_in_time(records), blocklist, delay).items():
-        writers[name] = lines.writeStream.format("text").partitionBy("detector").option("path", f"{folder}/{name}")
-    return [
-        (writer.trigger(**trigger) if trigger else writer).option("checkpointLocation", f"{folder}/checkpoints/{name}").start()
-        for name, writer in writers.items()
-    ]
+    spark = records.sparkSession
+    writers = {
+        "ingest": event_tables(spark, folder, f"{folder}/ledger"),
+        "detection": once_per_record(spark, f"{folder}/detection_ledger", fraud_logs(spark, blocklist, f"{folder}/detection")),
+    }
+    queries = []
+    for name, write in writers.items():
+        writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoints/{name}")
+        queries.append((writer.trigger(**trigger) if trigger else writer).start())
+    return queries

@@ -25,6 +25,7 @@ from adquality.operators import attribution, rules
 from adquality.plans import cleaning, sinks
 from adquality.schema import BLOCKLIST_SCHEMA, EVENT_COLUMNS
 from adquality.sources import topics
+from adquality.streaming.batches import fields, put, stored_table
 
 SLOT_SECONDS = 3600
 #: A click's number is its partition, shifted by so many bits, plus its offset; it orders clicks of one second.
@@ -33,26 +34,6 @@ EVENTS = ("role string, seq long, eventType string, uid string, timestamp long,
           "broker_time timestamp, slot long")
 
 
-def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, to which each batch has added a folder; there may be none yet."""
-    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=-1")
-    return spark.read.schema(f"{schema}, batch long").parquet(path)
-
-
-def fields(frame: DataFrame) -> str:
-    return ", ".join(f"`{one.name}` {one.dataType.simpleString()}" for one in frame.schema.fields)
-
-
-def put(frame: DataFrame, path: str, number: int) -> None:
-    frame.write.mode("overwrite").parquet(f"{path}/batch={number}")
-
-
-def log_once(frame: DataFrame, keys: list[str], path: str, number: int) -> None:
-    """Adds the rows to the log at ``path`` whose keys no earlier batch has logged."""
-    logged = stored_table(frame.sparkSession, path, fields(frame)).where(F.col("batch") < number)
-    put(frame.join(logged.select(*keys), keys, "left_anti"), path, number)
-
-
 def events_of(records: DataFrame) -> DataFrame:
     """The records that decode, as numbered events with the time at which the broker got them."""
     decoded = topics.decode_records(records.withColumnRenamed("timestamp", "broker_time"), keep=["broker_time"])
@@ -112,10 +93,19 @@ class SlotResult:
         near = near.join(self._around(touched), "slot", "left_semi").drop("batch")
         put(self.derive(near).select("*", slot).join(touched, "slot", "left_semi"), f"{self.folder}/results", number)
 
+    def results(self) -> DataFrame:
+        """All versions of all slots."""
+        return self._table("results", self.schema)
+
     def read(self) -> DataFrame:
-        """The newest version of every slot."""
-        latest = self._table("slots", "slot long").groupBy("slot").agg(F.max("batch").alias("batch"))
-        return self._table("results", self.schema).join(latest, ["slot", "batch"], "left_semi").drop("slot", "batch")
+        return newest(self.results(), self.folder)
+
+
+def newest(rows: DataFrame, folder: str) -> DataFrame:
+    """Of the ``rows`` by slot and batch that belong to the result in ``folder``, those of each slot's last version."""
+    slots = stored_table(rows.sparkSession, f"{folder}/slots", "slot long")
+    latest = slots.groupBy("slot").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["slot", "batch"], "left_semi").drop("slot", "batch")
 
 
 def sides(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -123,6 +113,25 @@ def sides(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tuple(events.where(F.col("role") == role).select(*EVENT_COLUMNS) for role in ("click", "display"))
 
 
+def logged(found: dict[str, DataFrame]) -> DataFrame:
+    """The events of each log under its name, with their display where they have one."""
+    missing, parts = F.lit(None).cast("long"), []
+    for name, rows in found.items():
+        behind = [rows[column] if column in rows.columns else missing.alias(column) for column in ("display_seq", "display_timestamp")]
+        parts.append(rows.select(F.lit(name).alias("log"), *EVENT_COLUMNS, *behind))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def click_logs(blocklist: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """The clicks that each of the chained rules finds, under its detector's name."""
+
+    def derive(events: DataFrame) -> DataFrame:
+        chain = cleaning.clean_click_chain(sides(events)[0], blocklist)
+        return logged({"blocked_ip": chain.blocked, "too_many_clicks": chain.bursts, "too_many_ips": chain.many_ips})
+
+    return derive
+
+
 # ---------------------------------------------------------------- the two-stream design
 
 def two_stream_logs(blocklist: DataFrame) -> Callable[[DataFrame], DataFrame]:
@@ -137,18 +146,12 @@ def two_stream_logs(blocklist: DataFrame) -> Callable[[DataFrame], DataFrame]:
         )
         pairs = chain.clean.join(shown, ["uid", "impressionId", "window_start"])
         early = F.col("timestamp") < F.col("display_timestamp") - attribution.TOLERANCE_SECONDS
-        logs = {
+        return logged({
             "clean": pairs.where(~early), "early_click": pairs.where(early),
             "blocked_ip": chain.blocked, "too_many_clicks": chain.bursts, "too_many_ips": chain.many_ips,
             "blocked_ip_displays": rules.blocked_ip_fraud(displays, blocklist),
             "too_many_ips_displays": rules.many_ips_fraud(user_minutes),
-        }
-        missing = F.lit(None).cast("long")
-        parts = []
-        for name, rows in logs.items():
-            behind = [rows[column] if column in rows.columns else missing.alias(column) for column in ("display_seq", "display_timestamp")]
-            parts.append(rows.select(F.lit(name).alias("log"), *EVENT_COLUMNS, *behind))
-        return reduce(DataFrame.unionByName, parts)
+        })
 
     return derive
 

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from adquality.schema import TOPIC_RECORD_SCHEMA
 from adquality.streaming import live
 from tests.helpers import T0, blocklist, records
@@ -25,7 +23,7 @@ def run(spark, folder):
     finally:
         for query in queries:
             query.stop()
-    return sorted(map(tuple, live.read_fraud_logs(spark, f"{folder}/out").collect()))
+    return sorted(map(tuple, live.read_fraud_logs(spark, f"{folder}/out/detection").collect()))
 
 
 def test_live_job_logs_frauds_and_restarts(spark, folder):
@@ -34,8 +32,9 @@ def test_live_job_logs_frauds_and_restarts(spark, folder):
 
     burst = [click(at, "a", 60 + at) for at in range(3)]
     arrive(*burst, click(3, "b", 70, "203.0.113.1"), ("clicks", 4, "no JSON"))
-    assert run(spark, folder) == [("blocked_ip", f"Event(click,b,{T0 + 70},203.0.113.1,i)")]
-    # The burst is captured again, a fourth address decides the minute of c, and a later click closes it.
+    found = [("blocked_ip", f"Event(click,b,{T0 + 70},203.0.113.1,i)"), ("too_many_clicks", f"Event(click,a,{T0 + 60},192.0.2.1,i)")]
+    assert run(spark, folder) == found
+    # The burst is captured again, and a fourth address decides the minute of c.
     arrive(*burst, *[click(10 + at, "c", 60 + 10 * at, f"192.0.2.{at}") for at in range(4)])
     arrive(click(20, "d", 7200), click(5, "late", 0))
     assert run(spark, folder) == [
@@ -48,6 +47,11 @@ def test_live_job_logs_frauds_and_restarts(spark, folder):
     assert spark.read.parquet(f"{folder}/out/quarantine").select("offset", "reason").collect() == [(4, "malformed")]
 
 
-def test_a_click_from_the_future_stays_out_of_detection(spark):
-    rows = records(spark, [click(0, "a", 0), click(1, "a", 10**10)])
-    assert [row.offset for row in live.clicks_in_time(rows).select(F.col("offset")).collect()] == [0]
+def test_late_clicks_and_fast_clocks_hide_nothing(spark, folder):
+    """A listed click comes hours late, and a clock that runs ahead comes before a burst, each in a batch of its own."""
+    for rows in ([click(0, "fast", 3300)], [click(1, "x", 9000)], [click(2, "listed", 5, "203.0.113.1")],
+                 [click(at, "late", at) for at in (3, 4)], [click(2, "listed", 5, "203.0.113.1"), click(5, "late", 4)]):
+        records(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/in")
+    assert run(spark, folder) == [
+        ("blocked_ip", f"Event(click,listed,{T0 + 5},203.0.113.1,i)"), ("too_many_clicks", f"Event(click,late,{T0 + 3},192.0.2.1,i)")
+    ]

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from adquality import expected_sql
 from adquality.schema import TOPIC_RECORD_SCHEMA
-from adquality.streaming import jobs, results
+from adquality.streaming import batches, jobs, results
 from tests.compare import duckdb_rows, normalize
 from tests.helpers import T0, blocklist, write_tables
 
-NAMES = ["live_ingest_health", "live_blocklist", "live_fraud_incidents", "live_billing", "live_two_stream_detection"]
+NAMES = ["live_fraud_logs", "live_ingest_health", "live_blocklist", "live_fraud_incidents", "live_billing", "live_two_stream_detection"]
 
 
 def record(topic, offset, uid, second, ip="192.0.2.1", imp="i", arrives=None, value=None):
@@ -39,16 +39,14 @@ def traffic():
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("batches", [1, 4])
-def test_batches_and_order_change_nothing(spark, folder, traffic, name, batches):
+def test_batches_and_order_change_nothing(spark, folder, traffic, name):
     records = spark.createDataFrame(traffic, TOPIC_RECORD_SCHEMA)
     tables = write_tables(folder, blocked=blocklist(spark, ["203.0.113.1"]), recs=records)
     _, want = duckdb_rows(expected_sql.statement(name), tables)
-    if batches > 1:
-        tables = write_tables(f"{folder}/split", blocked=blocklist(spark, ["203.0.113.1"]))
-        for at in range(batches):
-            part = spark.createDataFrame(traffic[::-1][at::batches], TOPIC_RECORD_SCHEMA)
-            part.coalesce(1).write.mode("append").parquet(f"{tables}/ad_topic_records.parquet")
+    tables = write_tables(f"{folder}/split", blocked=blocklist(spark, ["203.0.113.1"]))
+    for at in range(4):
+        part = spark.createDataFrame(traffic[::-1][at::4], TOPIC_RECORD_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(f"{tables}/ad_topic_records.parquet")
     got = getattr(jobs, name)(spark, tables, max_files_per_trigger=1)
     assert want
     assert normalize(got.collect()) == normalize(want)
@@ -80,5 +78,5 @@ def test_incidents_and_charges_are_logged_once(spark, folder):
     for batch, rows in enumerate([[1, 2], [2, 3], [3]]):
         frame = spark.createDataFrame([(key, batch) for key in rows], "key long, value long")
         for _ in range(2):
-            results.log_once(frame, ["key"], f"{folder}/log", batch)
+            batches.log_once(frame, ["key"], f"{folder}/log", batch)
     assert sorted(map(tuple, spark.read.parquet(f"{folder}/log").select("key", "value").collect())) == [(1, 0), (2, 0), (3, 1)]
