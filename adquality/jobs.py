@@ -217,7 +217,7 @@ def ctr_restatement(spark: SparkSession, tables: str) -> DataFrame:
     table = f"{run_folder(spark, 'ctr_restatement')}/live_ctr"
     in_time = cleaning.ctr_by_user(quality.events_in_time(clicks), quality.events_in_time(displays))
     sinks.write_ctr_table(in_time, table)
-    corrections = saved(review.restated_ctr(spark.read.parquet(table), cleaning.ctr_by_user(clicks, displays)), "ctr_corrections")
+    corrections = saved(review.restated_ctr(sinks.read_ctr_table(spark, table, in_time), cleaning.ctr_by_user(clicks, displays)), "ctr_corrections")
     sinks.upsert_ctr(spark, table, corrections)
     return corrections
 
@@ -372,8 +372,9 @@ def dedupe_capture(spark: SparkSession, tables: str) -> DataFrame:
     """Both captures without replayed and resent copies, written as tables by role."""
     out = f"{run_folder(spark, 'dedupe_capture')}/events"
     parts = [quality.dedupe_events(df).select(F.lit(role).alias("role"), *EVENT_COLUMNS) for role, df in _both(spark, tables)]
-    parts[0].unionByName(parts[1]).write.partitionBy("role").parquet(out)
-    return spark.read.parquet(out).select("role", *EVENT_COLUMNS)
+    both = parts[0].unionByName(parts[1])
+    both.write.partitionBy("role").parquet(out)
+    return spark.read.schema(both.schema).parquet(out).select("role", *EVENT_COLUMNS)
 
 
 def late_events(spark: SparkSession, tables: str) -> DataFrame:

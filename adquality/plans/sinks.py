@@ -38,7 +38,10 @@ def write_ctr_text(ctr: DataFrame, folder: str) -> None:
 
 
 def read_ctr_text(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).select("stage", F.col("value").alias("line"))
+    lines = spark.read.text(folder)
+    if "stage" not in lines.columns:  # An output without rows has no folder of a stage.
+        return spark.createDataFrame([], "stage string, line string")
+    return lines.select("stage", F.col("value").alias("line"))
 
 
 def new_blocklist_rows(blocklist: DataFrame, addresses: DataFrame, source: str = "analysis") -> DataFrame:
@@ -77,6 +80,11 @@ def write_ctr_table(ctr: DataFrame, table: str) -> None:
     parts.write.partitionBy("hour").mode("errorifexists").parquet(table)
 
 
+def read_ctr_table(spark: SparkSession, table: str, like: DataFrame) -> DataFrame:
+    """The table of ``write_ctr_table``, with the columns of ``like`` and ``hour``; it may have no rows."""
+    return spark.read.schema(like.withColumn("hour", F.lit(0).cast("long")).schema).parquet(table)
+
+
 def upsert_ctr(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Puts ``rows`` in the place of those with equal uid and minute in the table of ``write_ctr_table``.
 
@@ -84,7 +92,7 @@ def upsert_ctr(spark: SparkSession, table: str, rows: DataFrame) -> None:
     first, because the table they come from is the one being written. Doing it
     twice changes nothing.
     """
-    current = spark.read.parquet(table)
+    current = read_ctr_table(spark, table, rows)
     fresh = rows.withColumn("hour", tumble_start("window_start", 3600)).select(*current.columns)
     touched = current.join(fresh.select("hour").distinct(), "hour", "left_semi")
     unchanged = touched.join(fresh, ["uid", "window_start"], "left_anti").select(*current.columns)

@@ -30,6 +30,9 @@ MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
 BAD_TIMESTAMP = "bad_timestamp"
 
+# Ends the list in which a value is parsed; any number that no value brings along.
+LIST_END = 7_340_129_986_541_237
+
 # Variant type names of JSON numbers.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_TYPES = ["FLOAT", "DOUBLE"]
@@ -60,32 +63,44 @@ def _json_kind(field: Column, type_name: Column) -> Column:
 
 
 def _parsed(records: DataFrame) -> DataFrame:
-    """Adds the value text, its parse, whether it is a JSON object, and each field's kind."""
-    text = F.col("value").cast("string")
-    df = records.withColumn("_text", text).withColumn("_json", F.try_parse_json(F.col("_text")))
-    # Valid JSON whose first non-blank character is "{" is an object. The parser stops after one value,
-    # so text behind it shows only when the value is wrapped into a larger object.
-    wrapped = F.json_object_keys(F.concat(F.lit('{"value":'), F.col("_text"), F.lit(',"end":0}')))
-    is_object = F.col("_json").isNotNull() & F.col("_text").rlike("^[ \\t\\r\\n]*\\{") & (F.size(wrapped) == 2)
-    df = df.withColumn("_object", F.coalesce(is_object, F.lit(False)))
+    """Adds the value text, whether it is a JSON object, and each field with its kind.
+
+    The parser stops after one value, whatever stands behind it. So the value is
+    parsed as the first of a list whose second entry is ``LIST_END``: only a value
+    that is whole and alone leaves that entry in its place.
+    """
+    # An object may repeat a key; the last one counts.
+    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    df = records.withColumn("_text", F.col("value").cast("string"))
+    df = df.withColumn("_json", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(f",{LIST_END}]"))))
+    alone = F.try_variant_get(F.col("_json"), "$[1]", "bigint") == LIST_END
+    df = df.withColumn("_object", F.coalesce(alone & F.col("_text").rlike("^[ \\t\\r\\n]*\\{"), F.lit(False)))
     for name in EVENT_FIELDS:
-        df = df.withColumn(f"_{name}", F.try_variant_get(F.col("_json"), f"$.{name}", "variant"))
+        df = df.withColumn(f"_{name}", F.try_variant_get(F.col("_json"), f"$[0].{name}", "variant"))
     # Each field's type name is computed once, in its own projection, and read by every test below.
     df = df.select("*", *[F.schema_of_variant(F.col(f"_{n}")).alias(f"_type_{n}") for n in EVENT_FIELDS])
     return df.select("*", *[_json_kind(F.col(f"_{n}"), F.col(f"_type_{n}")).alias(f"_kind_{n}") for n in EVENT_FIELDS])
 
 
+def _number_pattern(name: str) -> str:
+    """Finds the digits of a number under ``name`` in an object, not in one inside it, down to three levels."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    inner = string
+    for _ in range(3):
+        inner = rf'{string}|[{{\[](?:[^"{{}}\[\]]++|{inner})*+[}}\]]'
+    other = rf'{string}\s*+:\s*+(?:{inner}|[^"{{}}\[\],\s]++)\s*+,\s*+'
+    return rf'^\s*+\{{\s*+(?:{other})*"{name}"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)'
+
+
 def _field_text(name: str) -> Column:
     """A JSON string as is, a number as its JSON text, anything else null.
 
-    The parse keeps a number's value but not its digits, such as 7.50, so those
-    are taken from the text: the first number under that name with that value.
+    The parse keeps a number's value but not its digits, such as 7.50, so those are taken from the text.
     """
     value = F.try_variant_get(F.col(f"_{name}"), "$", "string")
-    numbers = F.regexp_extract_all(F.col("_text"), F.lit(f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    sent = F.filter(numbers, lambda number: number.try_cast("double") == value.try_cast("double"))
+    digits = F.regexp_extract("_text", _number_pattern(name), 1)
     kind = F.col(f"_kind_{name}")
-    return F.when(kind == "string", value).when(kind == "number", F.coalesce(F.try_element_at(sent, F.lit(1)), value))
+    return F.when(kind == "string", value).when(kind == "number", F.when(digits != "", digits).otherwise(value))
 
 
 def decode_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

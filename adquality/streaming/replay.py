@@ -151,6 +151,9 @@ class Replay:
     def read(self, name: str, fmt: str = "parquet", schema: StructType | None = None, **options: str) -> DataFrame:
         """An output as a batch frame, without sentinel rows."""
         reader = self.spark.read.options(**options)
+        if schema is None and fmt == "parquet":
+            # Without rows, an output may have no file to take the columns from.
+            schema = next((out.frame.schema for out in self._outputs if out.name == name and out.each is None), None)
         if schema is not None:
             reader = reader.schema(schema)
         df = reader.format(fmt).load(self.path("out", name))

@@ -49,3 +49,17 @@ def test_envelope_accepts_integer_strings(spark):
     rows = {r["offset"]: r for r in topics.decode_envelope(recs).collect()}
     assert sorted(rows) == [0, 1]
     assert rows[0]["timestamp"] == 12 and rows[1]["ip"] is None
+
+
+def test_numbers_keep_their_own_digits_and_keys_may_repeat(spark):
+    event = '"eventType":"click","timestamp":5,"ip":"p","impressionId":"i"'
+    values = [
+        '{"extra":{"uid":7.50},%s,"uid":7.5}', r'{"extra":[{"uid":7.50,"s":"}{\""}],"uid":7.500 ,%s}', '{"x":1,"x":2,"uid":0.10,%s}',
+        r'{"s":"\"uid\":9.0","uid":9,%s}', '{"uid":"a",%s} {}', '{"uid":"a",%s},{}', '{"uid":"a",%s}]',
+        '{"long":"' + "a" * 9000 + '","uid":1.0,%s}',
+    ]
+    rows = records(spark, [("clicks", at, value % event) for at, value in enumerate(values)])
+    decoded = topics.decode_records(rows).orderBy("offset").collect()
+    assert [row.uid for row in decoded if row.reason is None] == ["7.5", "7.500", "0.10", "9", "1.0"]
+    assert [row.offset for row in decoded if row.reason == "malformed"] == [4, 5, 6]
+    assert [row.uid for row in topics.decode_envelope(rows).orderBy("offset").collect()] == ["7.5", "7.500", "0.10", "9", "1.0"]
