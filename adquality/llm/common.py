@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,13 +31,19 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
 
 
+def sample_limit(wanted: int, count: int) -> int:
+    """The long below which hashes, uniform over all longs, of about ``wanted`` in ``count`` rows fall."""
+    return (wanted << 64) // count - (1 << 63)
+
+
 def class_sample(
     frame: DataFrame, label: str, order: Column, per_class: int, max_classes: int = 200
 ) -> DataFrame:
     """About ``per_class`` rows of each value of ``label``, chosen by a hash of the rows.
 
-    ``order`` is a hash that is uniform over longs. A class with more rows than
-    asked for keeps those under its share of the hash range, so no class is
+    ``order`` is a hash that is uniform over longs, and differs between copies of
+    a row, so that many copies can't exceed the bound together. A class with more
+    rows than asked for keeps those whose hash is small enough, so no class is
     gathered in one task. At most ``max_classes`` classes, the largest ones,
     are sampled, which bounds the result.
     """
@@ -49,9 +54,8 @@ def class_sample(
         return frame.limit(0)
     keep = F.lit(False)
     for value, count in counts:
-        share = min(1.0, per_class / count)
-        below = math.floor(share * 1_000_000)
-        keep = keep | ((F.col(label) == F.lit(value)) & (F.pmod(order, F.lit(1_000_000)) < below))
+        small = F.lit(True) if count <= per_class else order < F.lit(sample_limit(per_class, count))
+        keep = keep | ((F.col(label) == F.lit(value)) & small)
     return frame.where(keep)
 
 

@@ -161,12 +161,16 @@ def judge(net: ByteConvNet, texts: list[bytes], windows_at_once: int = 96) -> np
 
 
 def fit(docs: DataFrame, settings: Training = Training()) -> ByteConvNet | None:
-    """A network for the values of ``lang`` in ``docs``, from a bounded sample; none without labelled text."""
-    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
+    """A network for the values of ``lang`` in ``docs``, from a bounded sample; none without labelled text.
+
+    It learns the 200 languages with the most documents. Columns besides ``lang``
+    and ``text``, such as an id, only tell copies apart when the sample is drawn.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     drawn = F.xxhash64(F.lit(settings.seed), "text")
     last = F.greatest(F.length("text") - settings.sample_chars + 1, F.lit(1))
     piece = F.substring("text", (F.pmod(drawn, last) + 1).cast("int"), F.lit(settings.sample_chars))
-    sample = class_sample(labelled, "lang", drawn, settings.per_language).select("lang", piece.alias("text")).toPandas()
+    sample = class_sample(labelled, "lang", F.xxhash64(F.lit(settings.seed), *docs.columns), settings.per_language).select("lang", piece.alias("text")).toPandas()
     if sample.empty:
         return None
     sample = sample.sort_values(["lang", "text"])
@@ -205,7 +209,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = id_remainder(F.col("doc_id"), 5) == 0
-    net = fit(docs.where(~held_out).select("text", "lang"))
+    net = fit(docs.where(~held_out).select("doc_id", "text", "lang"))
     judged, name = with_language(docs.select("doc_id", "text"), net)
     return judged.select(
         "doc_id", held_out.alias("held_out"), F.col(name)["language"].alias("lang_pred"), F.col(name)["score"].alias("score")

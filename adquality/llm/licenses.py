@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,10 @@ from adquality.llm.common import read_table, struct_of, unused_name, utf8
 
 @dataclass(frozen=True)
 class Notice:
-    """Words that mark a licence, and how many letters may differ."""
+    """Words that mark a licence, and how many letters may differ.
+
+    A first word of up to three letters must stand as it is, as one letter makes another word of it.
+    """
 
     label: str
     words: str
@@ -41,7 +45,10 @@ class Notice:
 
     @cached_property
     def pattern(self) -> regex.Pattern:
-        return regex.compile(rb"(?b)(?: " + regex.escape(self.words.encode()) + rb" ){e<=%d}" % self.errors)
+        first, space, rest = self.words.partition(" ")
+        fixed = first + space if len(first) <= 3 else ""
+        loose = regex.escape(self.words.removeprefix(fixed).encode())
+        return regex.compile(rb"(?b) " + fixed.encode() + rb"(?:" + loose + rb"){e<=%d} " % self.errors)
 
 
 #: Names of licences, as they stand in most notices.
@@ -86,8 +93,11 @@ def positions(text: bytes, piece: bytes) -> Iterator[int]:
         at = text.find(piece, at + 1)
 
 
-def search(text: bytes, notice: Notice) -> Iterator[Finding]:
-    """Places of a notice in normalised text: exact ones, then near ones that touch no earlier find."""
+def search(text: bytes, notice: Notice, spaces: np.ndarray) -> Iterator[Finding]:
+    """Places of a notice in normalised text: exact ones, then near ones that touch no earlier find.
+
+    ``spaces`` are the places of blanks in ``text``; there is one before each word.
+    """
     length, done = len(notice.exact), -1
     exact = set()
     starts = set()
@@ -100,7 +110,7 @@ def search(text: bytes, notice: Notice) -> Iterator[Finding]:
                 starts.add(max(0, start))
     known = sorted(exact)
     for start in known:
-        first = text.count(b" ", 0, start)
+        first = int(np.searchsorted(spaces, start))
         yield Finding(notice.label, first, first + notice.words.count(" "), 0, 1.0)
     for start in sorted(starts) if notice.errors else ():
         # The window ends where an exact place begins, and begins where one ends.
@@ -113,9 +123,9 @@ def search(text: bytes, notice: Notice) -> Iterator[Finding]:
         if found := notice.pattern.search(text, low, high):
             done = found.end() - 1
             errors = sum(found.fuzzy_counts)
-            first = text.count(b" ", 0, found.start() + 1) - 1
-            last = text.count(b" ", 0, found.end() - 1) - 1
-            yield Finding(notice.label, max(first, 0), max(last, first, 0), errors, 1 - errors / length)
+            first = int(np.searchsorted(spaces, found.start()))
+            last = int(np.searchsorted(spaces, found.end() - 1)) - 1
+            yield Finding(notice.label, first, last, errors, 1 - errors / length)
 
 
 def scan(text: bytes, notices: tuple[Notice, ...]) -> tuple[int, list[list[Finding]]]:
@@ -126,7 +136,8 @@ def scan(text: bytes, notices: tuple[Notice, ...]) -> tuple[int, list[list[Findi
     words = text.translate(TO_WORDS).split(b" ")
     words = [word for word in words if word]
     joined = b" " + b" ".join(words) + b" "
-    return len(words), [list(search(joined, notice)) for notice in notices]
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    return len(words), [list(search(joined, notice, spaces)) for notice in notices]
 
 
 def with_licences(

@@ -86,23 +86,33 @@ class PerfectHash:
         return found
 
 
+def joint(keys: np.ndarray, fingerprints: np.ndarray, seed: int) -> np.ndarray:
+    return keys + fingerprints * np.uint64(seed)
+
+
 @dataclass
 class LineIndex:
     """Fingerprints and document counts of common lines, in perfect-hash order."""
 
+    seed: int
     places: PerfectHash
     fingerprints: np.ndarray
     documents: np.ndarray
 
     @classmethod
     def build(cls, keys: np.ndarray, fingerprints: np.ndarray, documents: np.ndarray) -> LineIndex:
+        # Lines with equal keys differ in their fingerprints, which then have a say in the key.
+        seed = 0
+        while len(np.unique(joint(keys, fingerprints, seed))) < len(keys):
+            seed += 1
+        keys = joint(keys, fingerprints, seed)
         places = PerfectHash.build(keys)
         order = np.argsort(places.find(keys))
-        return cls(places, fingerprints[order], documents[order].astype(np.uint32))
+        return cls(seed, places, fingerprints[order], documents[order].astype(np.uint32))
 
     def count(self, hashes: np.ndarray) -> np.ndarray:
         """In how many documents each line is; 0 for lines that are not indexed."""
-        place = self.places.find(hashes[:, 0])
+        place = self.places.find(joint(hashes[:, 0], hashes[:, 1], self.seed))
         known = place >= 0
         known[known] = self.fingerprints[place[known]] == hashes[known, 1]
         counts = np.zeros(len(hashes), np.int64)

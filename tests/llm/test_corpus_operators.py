@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adquality.llm import (
-    language_id, licenses, line_dedup, mixing, near_duplicates, nearest, quality, sharding, subwords, toxicity,
+    common, language_id, licenses, line_dedup, mixing, near_duplicates, nearest, quality, sharding, subwords, toxicity,
 )
 
 COLUMNS = "doc_id long, text string, lang string, source string, quality string"
@@ -49,6 +49,18 @@ def test_perfect_hash_numbers_each_key_once():
     assert sorted(line_dedup.PerfectHash.build(keys).find(keys)) == list(range(5000))
 
 
+def test_line_index_tells_equal_keys_apart():
+    hashes = np.array([[5, 1], [5, 2], [7, 1]], np.uint64)
+    index = line_dedup.LineIndex.build(hashes[:, 0], hashes[:, 1], np.array([10, 20, 30]))
+    assert index.count(np.append(hashes, np.array([[5, 3]], np.uint64), axis=0)).tolist() == [10, 20, 30, 0]
+
+
+def test_samples_of_huge_classes_are_not_empty():
+    for count in (10**4, 10**9, 10**13):
+        share = (common.sample_limit(5000, count) + 2**63) / 2**64
+        assert share * count == pytest.approx(5000)
+
+
 @pytest.mark.parametrize("lines_per_shard", [4_000_000, 1])
 def test_shared_lines_go_everywhere(docs, lines_per_shard):
     cleaned, name = line_dedup.without_common_lines(docs, 10, lines_per_shard)
@@ -71,7 +83,14 @@ def test_shards_are_even_and_gapless(docs):
 def test_licence_search_forgives_typing_errors():
     notices = licenses.LICENCE_NAMES
     assert [len(one) for one in licenses.scan(b"MIT Licence, mit license; CC-BY gnu genral public license", notices)[1]] == [1, 0, 1, 2]
-    assert licenses.scan(b"permit licenses of cc byte", notices)[1] == [[], [], [], []]
+    for text in (b"permit licenses of cc byte", b"submit license forms", b"a kit license"):
+        assert licenses.scan(text, notices)[1] == [[], [], [], []], text
+
+
+def test_licence_search_takes_long_texts_of_notices():
+    found = licenses.scan(b"the MIT license. an apache licence; " * 20_000, licenses.LICENCE_NAMES)[1]
+    assert [len(one) for one in found] == [0, 20_000, 0, 20_000]
+    assert (found[1][-1].first_word, found[1][-1].last_word) == (119_998, 119_999)
 
 
 def test_top_k_equals_brute_force(spark):
