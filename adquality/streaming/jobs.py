@@ -255,8 +255,10 @@ def archive_capture(spark: SparkSession, tables: str, max_files_per_trigger: int
         lines = records.select(
             "topic", "partition", "offset", F.col("timestamp").alias("broker_time"), F.col("value").cast("string").alias("line")
         )
-        out = lines.write.mode("overwrite").partitionBy("topic").option("timestampFormat", ARCHIVE_TIME_FORMAT)
-        out.json(replay.path("out", "archive", f"batch={number}"))
+        # A repeated batch replaces its own part of each topic's folder only.
+        out = lines.withColumn("batch", F.lit(number)).write.mode("overwrite").partitionBy("topic", "batch")
+        out = out.option("partitionOverwriteMode", "dynamic").option("timestampFormat", ARCHIVE_TIME_FORMAT)
+        out.json(replay.path("out", "archive"))
 
     once = live.once_per_record(spark, replay.path("ledger", "archive"), write)
     replay.each_batch("archive", _records(replay, tables), once)
