@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: What operators read of a document.
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -22,6 +27,23 @@ def unused_name(frame: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def plain_names(docs: DataFrame) -> dict[str, str]:
+    """For each column of ``docs``, by a name that no operator uses for columns of its own, its real name."""
+    return {name if name in DOCUMENT_COLUMNS else f"other column {at}": name for at, name in enumerate(docs.columns)}
+
+
+def hides_other_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Keeps columns that ``step`` doesn't use from clashing with those it adds on its way."""
+
+    @wraps(step)
+    def run(docs: DataFrame, *args, **settings) -> DataFrame:
+        names = plain_names(docs)
+        result = step(docs.toDF(*names), *args, **settings)
+        return result.toDF(*(names.get(name, name) for name in result.columns))
+
+    return run
+
+
 def utf8_size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 

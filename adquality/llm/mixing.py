@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import read_table, unused_name
+from adquality.llm.common import hides_other_columns, read_table, unused_name
 from adquality.session import saved
 
 
@@ -152,6 +152,7 @@ def with_copies(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     return sized.join(decided, F.col(name) == F.col("_unit")).withColumn("mix", mixed).select(*(f"`{c}`" for c in docs.columns), "mix")
 
 
+@hides_other_columns
 def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Each row of ``docs`` as often as the mix takes it, with the same columns."""
     taken = with_copies(docs, mix)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import lists_of, read_table, struct_of, unused_name, utf8
+from adquality.llm.common import hides_other_columns, lists_of, read_table, struct_of, unused_name, utf8
 from adquality.operators.linking import connected_components
 from adquality.session import saved
 
@@ -418,6 +418,7 @@ def with_classes(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     return keyed.join(classed, F.col(name) == F.col("_key"), "left").drop(name, "_key")
 
 
+@hides_other_columns
 def one_of_each(docs: DataFrame, like: Likeness = Likeness()) -> DataFrame:
     """One document of each class, with its columns as they were: that of the smallest ``doc_id``, null last.
 

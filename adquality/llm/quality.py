@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adquality.llm.common import read_table, struct_of, unused_name, utf8
+from adquality.llm.common import hides_other_columns, read_table, struct_of, unused_name, utf8
 from adquality.session import saved
 
 SYMBOLS = b"#*$%&|<>"
@@ -223,6 +223,7 @@ def with_verdicts(measured: DataFrame, name: str, rules: QualityRules = QualityR
     return joined.withColumn(name, verdict).select(*(f"`{column}`" for column in measured.columns))
 
 
+@hides_other_columns
 def good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that pass, with their columns as they were."""
     measured, name = with_measures(docs)

@@ -28,7 +28,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adquality.llm.common import lists_of, read_table, struct_of, unused_name
+from adquality.llm.common import lists_of, plain_names, read_table, struct_of, unused_name
 from adquality.session import saved
 
 SPACE = "▁"
@@ -335,14 +335,18 @@ def decoded(docs: DataFrame, ids: str, model: bytes) -> DataFrame:
 
 
 def token_table(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """Columns of ``docs`` without the text, its ids, their number, and whether they decode to the text."""
-    encoded, name = with_ids(docs, model_bytes(model))
+    """Columns of ``docs`` without the text, its ids, their number, and whether they decode to the text.
+
+    The new columns are ``n_tokens``, ``round_trip`` and ``ids``, lengthened where ``docs`` has one of that name.
+    """
+    names = plain_names(docs)
+    encoded, name = with_ids(docs.toDF(*names), model_bytes(model))
     tokens = F.col(name)
     return encoded.select(
-        *(f"`{c}`" for c in docs.columns if c.lower() != "text"),
-        F.coalesce(F.size(tokens["ids"]), F.lit(0)).alias("n_tokens"),
-        tokens["round_trip"].alias("round_trip"),
-        tokens["ids"].alias("ids"),
+        *(F.col(f"`{plain}`").alias(own) for plain, own in names.items() if own.lower() != "text"),
+        F.coalesce(F.size(tokens["ids"]), F.lit(0)).alias(unused_name(docs, "n_tokens")),
+        tokens["round_trip"].alias(unused_name(docs, "round_trip")),
+        tokens["ids"].alias(unused_name(docs, "ids")),
     )
 
 

@@ -142,6 +142,14 @@ def test_mix_meets_targets(docs):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("step", [quality.good_documents, near_duplicates.one_of_each, mixing.mixed_documents, subwords.token_table])
+def test_other_columns_may_have_any_name(docs, step):
+    names = ["likeness", "mix", "ids", "n_tokens", "round_trip", "_own", "_key", "_unit", "_place", "_copy", "row", "size"]
+    rows = docs.select("doc_id", "text", "lang", "source", *(F.lit(name).alias(name) for name in names))
+    result = step(rows).select(*names).distinct().collect()
+    assert result == [tuple(names)]
+
+
 def tables(spark, name):
     return spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", f"{name}.parquet"))
 
