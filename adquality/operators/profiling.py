@@ -8,11 +8,15 @@ given, since a row count is what the thresholds are set on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adquality.functions.columns import ratio
+from adquality.operators.ranks import exact_quantiles, value_counts
 from adquality.schema import EVENT_COLUMNS
+from adquality.session import saved
 
 HEAVY_CLICKS = 50
 IP_ROW_LIMIT = 3
@@ -67,31 +71,38 @@ def without_users(clicks: DataFrame, users: DataFrame) -> DataFrame:
     return clicks.join(users.select("uid"), "uid", "left_anti").select(*clicks.columns)
 
 
-def describe(values: DataFrame, column: str, series: str) -> DataFrame:
-    """Count, mean, sample standard deviation, min, interpolated quartiles and max.
+def distributions(profiles: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per named profile and its column: count, mean, sample standard deviation, min, interpolated quartiles and max.
 
-    ``percentile`` interpolates at 0-based position ``q * (n - 1)`` and keeps a
-    value-to-count map, which stays small for count profiles: distinct count
-    values are bounded by the square root of twice the total.
+    All profiles are reduced to one stored table of distinct values and their
+    numbers of rows, from which every figure is taken. An empty profile has a
+    count of 0 and nulls.
     """
-    v = F.col(column).cast("double")
-    q = F.percentile(v, [0.25, 0.5, 0.75])
-    agg = values.agg(
-        F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev"),
-        F.min(v).alias("min"), q.alias("_q"), F.max(v).alias("max"),
+    counts = [value_counts(frame, column).withColumn("series", F.lit(name)) for name, (frame, column) in profiles.items()]
+    counts = saved(reduce(DataFrame.unionByName, counts), "value-counts")
+    size, total = F.sum("weight"), F.sum(F.col("value") * F.col("weight"))
+    moments = counts.groupBy("series").agg(
+        (total / size).alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+    squares = F.sum(F.col("weight") * F.pow(F.col("value") - F.col("mean"), F.lit(2)))
+    spread = counts.join(moments.select("series", "mean"), "series").groupBy("series").agg(
+        F.when(size > 1, F.sqrt(squares / (size - 1))).alias("stddev")
     )
-    return agg.select(
-        F.lit(series).alias("series"), "n", "mean", "stddev", "min",
-        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
+    quartiles = exact_quantiles(counts, "series", [0.25, 0.5, 0.75])
+    names = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, profiles))).alias("series"))
+    found = names.join(moments, "series", "left").join(spread, "series", "left").join(quartiles, "series", "left")
+    return found.select(
+        "series", F.coalesce("n", F.lit(0)).alias("n"), "mean", "stddev", "min",
+        *(F.col("quantiles")[at].alias(name) for at, name in enumerate(("p25", "p50", "p75"))), "max",
     )
 
 
 def count_distributions(clicks: DataFrame) -> DataFrame:
-    return (
-        describe(ips_per_user(clicks), "n_ip_rows", "ips_per_user")
-        .unionByName(describe(clicks_per_ip(clicks), "n_clicks", "clicks_per_ip"))
-        .unionByName(describe(clicks_per_user(clicks), "n_clicks", "clicks_per_user"))
-    )
+    return distributions({
+        "ips_per_user": (ips_per_user(clicks), "n_ip_rows"),
+        "clicks_per_ip": (clicks_per_ip(clicks), "n_clicks"),
+        "clicks_per_user": (clicks_per_user(clicks), "n_clicks"),
+    })
 
 
 def capture_span(clicks: DataFrame, displays: DataFrame) -> DataFrame:
