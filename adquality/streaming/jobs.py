@@ -89,7 +89,7 @@ def stream_many_ips_fraud(spark: SparkSession, tables: str, delay: str = DELAY)
 
 def stream_ip_overflow(spark: SparkSession, tables: str, delay: str = DELAY) -> DataFrame:
     """The stateful rule: clicks from addresses beyond a user's tenth in the current period."""
-    replay = Replay(spark, "stream_ip_overflow")
+    replay = Replay(spark, "stream_ip_overflow", settings=stateful.STATE_STORE)
     clicks = _capture(replay, tables, schema.CLICKS, "click", delay)
     replay.output("flagged", stateful.stream_ip_overflow(clicks))
     replay.replay()

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from adquality.session import make_folder, run_folder
+from adquality.session import make_folder, run_folder, session_settings
 from adquality.streaming.sources import file_stream
 
 # Reserved values of the end-of-input sentinel: a uid no client sends and a time
@@ -47,11 +47,13 @@ class Replay:
     """Streams finished tables through a job's streaming queries."""
 
     def __init__(self, spark: SparkSession, job: str, max_files_per_trigger: int | None = None,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, settings: dict[str, str] | None = None):
         """``state_partitions`` fixes the shuffle and state-store partitions of the queries
-        (recorded in their checkpoints); by default, the cluster's parallelism."""
+        (recorded in their checkpoints); by default, the cluster's parallelism. Queries
+        start under further ``settings`` of the session."""
         self.spark = spark
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.settings = {"spark.sql.shuffle.partitions": str(partitions), **(settings or {})}
         self.base = run_folder(spark, job)
         self.run_id = os.path.basename(self.base.rstrip("/"))[:12]
         self.max_files = max_files_per_trigger
@@ -102,14 +104,9 @@ class Replay:
         if out.partition_by:
             writer = writer.partitionBy(*out.partition_by)
         # A query copies the session's settings when it starts, so the caller's
-        # value is restored right after.
-        key = "spark.sql.shuffle.partitions"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(self.state_partitions))
-        try:
+        # values are restored right after.
+        with session_settings(self.spark, self.settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(key, previous)
 
     def query_name(self, output: str) -> str:
         return f"{output}_{self.run_id}"

@@ -1,76 +1,131 @@
 """The stateful many-address rule as a streaming operator.
 
-Per user, state holds the current period start, the stored addresses and the
-clicks not yet judged. Clicks wait in state until the watermark passes their
-time; then no earlier click can still arrive, and they are judged in
-(timestamp, seq) order. The result therefore equals the batch rule however the
-stream is cut into micro-batches, as long as the watermark delay covers the
-lateness of the input. A user's state is dropped once nothing is pending and
-the watermark has passed the end of the period.
+Clicks wait until the watermark passes their time. Then no earlier click can
+still arrive, and they are judged in (timestamp, seq) order. The result
+therefore equals the batch rule however the stream is cut into micro-batches,
+as long as the watermark delay covers the lateness of the input.
+
+Per user, state holds the current period with its addresses, and the waiting
+clicks in parts by minute. A micro-batch adds parts and leaves earlier ones as
+they are. A timer for the earliest waiting click reads the parts that are due
+only. A user's state is dropped once no click waits and the watermark has passed
+the end of the period.
+
+Queries need the state store named by ``STATE_STORE``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from adquality.operators.stateful import MAX_IPS, PERIOD_SECONDS
 from adquality.schema import EVENT_COLUMNS
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+}
 OUTPUT_SCHEMA = "seq long, eventType string, uid string, timestamp long, ip string, impressionId string, period_start long"
-STATE_SCHEMA = "period_start long, ips string, pending string"
 COLUMNS = ["seq", "eventType", "uid", "timestamp", "ip", "impressionId"]
+PART_SECONDS = 60
 
 
-def _overflow_step(max_ips: int, period: int):
-    """The per-user state function; self-contained so Python workers need only pandas."""
+class AddressOverflow(StatefulProcessor):
+    """Flags a user's clicks from addresses beyond the first ``max_ips`` of a period."""
 
-    def step(key, batches, state):
-        import json
+    def __init__(self, max_ips: int, period: int):
+        self.max_ips, self.period = max_ips, period
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.current = handle.getValueState("period", "start long, ips array<string>")
+        # The time of the user's only timer, in seconds, and the number of parts made so far.
+        self.progress = handle.getValueState("progress", "timer long, parts long")
+        self.waiting = handle.getMapState(
+            "waiting", "minute long, part long",
+            "seq array<long>, eventType array<string>, timestamp array<long>, ip array<string>, impressionId array<string>",
+        )
 
-        import pandas as pd
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        timer, parts = self.progress.get() or (None, 0)
+        earliest = None
+        for batch in rows:
+            for minute, clicks in batch.groupby(batch["timestamp"] // PART_SECONDS):
+                self._wait(int(minute), parts, list(zip(*(clicks[name].tolist() for name in COLUMNS if name != "uid"))))
+                parts += 1
+            first = int(batch["timestamp"].min())
+            earliest = first if earliest is None else min(first, earliest)
+        self._wake(timer, earliest if timer is None else min(timer, earliest), parts)
+        return iter(())
 
-        columns = ["seq", "eventType", "uid", "timestamp", "ip", "impressionId"]
-        if state.exists:
-            start, stored, pending = state.get
-            stored, pending = json.loads(stored), json.loads(pending)
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = timerValues.getCurrentWatermarkInMs()
+        _, parts = self.progress.get()
+        due, later = defaultdict(list), []
+        for minute, part in list(self.waiting.keys()):
+            if minute * PART_SECONDS * 1000 < watermark:
+                due[minute].append(part)
+            else:
+                later.append(minute * PART_SECONDS)
+        clicks = []
+        for minute, numbers in due.items():
+            rest = []
+            for part in numbers:
+                for click in zip(*self.waiting.getValue((minute, part))):
+                    (clicks if click[2] * 1000 < watermark else rest).append(click)
+                self.waiting.removeKey((minute, part))
+            if rest:
+                self._wait(minute, parts, rest)
+                parts += 1
+                later.append(min(click[2] for click in rest))
+        start, ips = self.current.get() or (None, [])
+        start, ips, flagged = self._judge(sorted(clicks, key=lambda click: (click[2], click[0])), start, list(ips))
+        if later or (start + self.period) * 1000 > watermark:
+            self.current.update((start, ips))
+            self._wake(None, min(later, default=start + self.period), parts)
         else:
-            start, stored, pending = None, [], []
-        if not state.hasTimedOut:
-            for pdf in batches:
-                pending.extend(list(zip(*(pdf[c].tolist() for c in columns))))
-        watermark = state.getCurrentWatermarkMs()
-        ready = sorted((r for r in pending if r[3] * 1000 < watermark), key=lambda r: (r[3], r[0]))
-        pending = [r for r in pending if r[3] * 1000 >= watermark]
+            self.current.clear()
+            self.progress.clear()
+        if flagged:
+            found = [(seq, kind, key[0], at, ip, impression, since) for seq, kind, at, ip, impression, since in flagged]
+            yield pd.DataFrame(found, columns=[*COLUMNS, "period_start"])
+
+    def _wait(self, minute: int, part: int, clicks: list[tuple]) -> None:
+        self.waiting.updateValue((minute, part), tuple(list(values) for values in zip(*clicks)))
+
+    def _wake(self, old: int | None, new: int, parts: int) -> None:
+        """Moves the timer to just after the second ``new``."""
+        if old != new:
+            if old is not None:
+                self.handle.deleteTimer(old * 1000 + 1)
+            self.handle.registerTimer(new * 1000 + 1)
+        self.progress.update((new, parts))
+
+    def _judge(self, clicks: list[tuple], start: int | None, ips: list) -> tuple[int | None, list, list[tuple]]:
         flagged = []
-        for row in ready:
-            ts, ip = row[3], row[4]
-            if start is None or ts >= start + period:
-                start, stored = ts, []
-            if ip in stored:
+        for click in clicks:
+            at, ip = click[2], click[3]
+            if start is None or at >= start + self.period:
+                start, ips = at, []
+            if ip in ips:
                 continue
-            if len(stored) < max_ips:
-                stored.append(ip)
+            if len(ips) < self.max_ips:
+                ips.append(ip)
             else:
-                flagged.append([*row, start])
-        if pending:
-            state.update((start, json.dumps(stored), json.dumps(pending)))
-            state.setTimeoutTimestamp(max(min(r[3] for r in pending) * 1000, watermark + 1))
-        elif start is not None and (start + period) * 1000 > watermark:
-            state.update((start, json.dumps(stored), "[]"))
-            state.setTimeoutTimestamp((start + period) * 1000)
-        elif state.exists or start is not None:
-            state.remove()
-        yield pd.DataFrame(flagged, columns=[*columns, "period_start"]).astype(
-            {"seq": "int64", "timestamp": "int64", "period_start": "int64"}
-        )
+                flagged.append((*click, start))
+        return start, ips, flagged
 
-    return step
+    def close(self) -> None:
+        pass
 
 
 def stream_ip_overflow(clicks: DataFrame, max_ips: int = MAX_IPS, period: int = PERIOD_SECONDS) -> DataFrame:
     """Flagged clicks of a watermarked click stream (``event_time``), with ``period_start``."""
     events = clicks.where(clicks["uid"].isNotNull()).select(*EVENT_COLUMNS, "event_time")
-    return events.groupBy("uid").applyInPandasWithState(
-        _overflow_step(max_ips, period), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+    return events.groupBy("uid").transformWithStateInPandas(
+        AddressOverflow(max_ips, period), OUTPUT_SCHEMA, outputMode="Append", timeMode="EventTime"
     )

@@ -3,7 +3,8 @@ import tempfile
 
 import pytest
 
-from adquality.session import build_session
+from adquality.session import build_session, session_settings
+from adquality.streaming.stateful import STATE_STORE
 
 
 def _data_root() -> str:
@@ -22,6 +23,13 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def row_state(spark):
+    """The state store that stateful processors need."""
+    with session_settings(spark, STATE_STORE):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return _data_root()

@@ -43,7 +43,7 @@ def test_batch_equals_loop_on_random_traffic(spark):
     assert got == _loop([(u, t, i, ip) for i, (u, t, ip) in enumerate(rows)])
 
 
-def test_stream_in_micro_batches(spark, folder):
+def test_stream_in_micro_batches(spark, row_state, folder):
     src = f"{folder}/clicks"
     for batch in (1, 2, 3):
         rows = [(str(i), "click", "u", T0 + t, ip, "i") for i, (b, t, ip, _) in enumerate(STEPS) if b == batch]
@@ -71,7 +71,7 @@ def test_period_walk_across_arrow_batches(spark):
     assert got == _loop([(u, t, i, ip) for i, (u, t, ip) in enumerate(rows)])
 
 
-def test_stream_equals_batch_when_rows_arrive_out_of_order(spark, folder):
+def test_stream_equals_batch_when_rows_arrive_out_of_order(spark, row_state, folder):
     rng = random.Random(5)
     rows = [(f"u{rng.randrange(3)}", rng.randrange(300), f"10.0.0.{rng.randrange(14)}") for _ in range(400)]
     data = [(i, "click", u, T0 + t, ip, "i") for i, (u, t, ip) in enumerate(rows)]
@@ -92,3 +92,18 @@ def test_stream_equals_batch_when_rows_arrive_out_of_order(spark, folder):
     assert spark.table("overflow_shuffled").count() == 0
     got = {r["seq"] for r in spark.table("overflow_shuffled_2").collect()}
     assert got == _loop([(u, t, i, ip) for i, (u, t, ip) in enumerate(rows)])
+
+
+def test_waiting_clicks_are_not_written_again(spark, row_state, folder):
+    src = f"{folder}/steady"
+    for b in range(6):
+        rows = [("u", 30 * b + i % 30, f"10.0.0.{i}", "i") for i in range(50)]
+        events(spark, rows).coalesce(1).write.parquet(f"{src}/batch={b}")
+    stream = spark.readStream.schema(CAPTURE_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    q = (live.stream_ip_overflow(with_event_time(stream, "1000 seconds")).writeStream.format("memory")
+         .queryName("overflow_steady").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    written = [p["stateOperators"][0]["numRowsUpdated"] for p in q.recentProgress if p["numInputRows"]]
+    assert len(written) == 6
+    assert max(written[1:]) <= written[0] + 1
