@@ -18,6 +18,7 @@ from adquality.plans import cleaning, report, review, sinks
 from adquality.schema import EVENT_COLUMNS
 from adquality.session import checkpoint_root, run_folder, saved
 from adquality.sources import captures, topics
+from adquality.sources.impressions import stored_by_impression
 
 
 def _clicks(spark: SparkSession, tables: str) -> DataFrame:
@@ -268,6 +269,12 @@ def unbacked_click_span(spark: SparkSession, tables: str) -> DataFrame:
     return attribution.unbacked_click_span(unbacked_clicks(spark, tables))
 
 
+def impression_history(spark: SparkSession, tables: str) -> DataFrame:
+    """What became of each impression, from captures stored by user and impression."""
+    stored = [stored_by_impression(events) for events in (_clicks(spark, tables), _displays(spark, tables))]
+    return attribution.impression_history(*stored)
+
+
 def click_lag_distribution(spark: SparkSession, tables: str) -> DataFrame:
     return attribution.click_lag_distribution(_clicks(spark, tables), _displays(spark, tables))
 
