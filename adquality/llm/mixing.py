@@ -1,15 +1,17 @@
 """Mixing of sources to target weights by entropy balancing.
 
-Each source gets a target in words. Among all ways to weight documents that
-meet the targets, the one closest in entropy to the corpus as it stands gives
-every document the rate exp(multiplier of its source). The multipliers solve a
-convex dual, found by Newton steps that Spark takes for all sources at once.
-Rates are then rounded into whole copies so that each source's total stays
-near its target.
+Each source gets a target in words, and each language keeps its share of all
+words as far as the sources allow. Among all rates for documents that meet
+these constraints, the ones closest in entropy to an even draw have odds of
+exp(multiplier of the source + multiplier of the language), so none passes the
+most copies that a document may have. The multipliers solve a convex dual by
+Newton steps, whose sums over all documents Spark takes. Rates are then rounded
+into whole copies so that each source's total stays near its target.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +35,9 @@ class Mix:
     weights: tuple[int, ...] = (3, 1, 2)
     share: float = 1.5
     most_copies: int = 2
-    newton_steps: int = 60
+    languages: int = 31
+    slack: float = 0.01
+    newton_steps: int = 50
     block_rows: int = 4000
 
 
@@ -70,69 +74,148 @@ def source_targets(sizes: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
-def dual_multiplier(size: Column, target: Column, steps: int) -> Column:
-    """The multiplier m with size * exp(m) = target, by Newton steps from 0.
+def source_multipliers(words: np.ndarray, targets: np.ndarray, tilt: np.ndarray, most: int) -> np.ndarray:
+    """For each source, the multiplier that meets its target in words under the languages' multipliers ``tilt``.
 
-    The dual of a source is size * exp(m) - target * m, which is convex. A step
-    is at most 1 to the left, and the first one may overshoot to the right,
-    from where the steps fall back monotonically.
+    ``words`` has a row per source and a column per language. Words grow with
+    the multiplier, so halving an interval finds it. A target out of reach gets
+    an end of the interval, where all rates are 0 or ``most``.
     """
-    step = lambda m, _: m + F.least(target / size * F.exp(-m) - 1, F.lit(1.0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.lit(0.0), step)
+    low, high = np.full(len(words), -40 - tilt.max()), np.full(len(words), 40 - tilt.min())
+    for _ in range(60):
+        middle = (low + high) / 2
+        short = (words * rates(middle, tilt, most)).sum(axis=1) < targets
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    return (low + high) / 2
+
+
+def rates(multipliers: np.ndarray, tilt: np.ndarray, most: int) -> np.ndarray:
+    """Copies per document, by source and language."""
+    return most / (1 + np.exp(-(multipliers[:, None] + tilt)))
+
+
+def dual_sums(words: np.ndarray, targets: np.ndarray, tilt: np.ndarray, most: int) -> np.ndarray:
+    """What some sources add to the dual, its gradient and its second derivatives, in one row.
+
+    The sources' own multipliers are at their best for ``tilt``, so the dual is a
+    function of the languages' multipliers alone.
+    """
+    best = source_multipliers(words, targets, tilt, most)
+    rate = rates(best, tilt, most)
+    value = (most * words * np.logaddexp(0, best[:, None] + tilt)).sum() - targets @ best
+    bend = words * rate * (1 - rate / most)
+    across = bend / np.sqrt(np.maximum(bend.sum(axis=1, keepdims=True), 1e-300))
+    curvature = np.diag(bend.sum(axis=0)) - across.T @ across
+    return np.concatenate([[value], (words * rate).sum(axis=0), curvature.ravel()])
+
+
+def language_multipliers(sources: DataFrame, mix: Mix) -> np.ndarray:
+    """The languages' multipliers at the minimum of the dual.
+
+    ``sources`` has the ``words`` by language and the ``target`` of each source.
+    Each step sums over all sources on the executors. Only the sums reach the driver:
+    one number for each pair of languages, of which there are at most ``mix.languages`` + 1.
+    """
+    count, most = mix.languages + 1, mix.most_copies
+    places = F.posexplode(F.array_append("words", F.col("target")))
+    totals = {row[0]: row[1] for row in sources.select(places).groupBy("pos").agg(F.sum("col")).collect()}
+    tilt = np.zeros(count)
+    if not totals or not sum(totals[at] for at in range(count)):
+        return tilt
+    size = np.array([totals[at] for at in range(count)])
+    wanted, slack = size / size.sum() * totals[count], mix.slack * np.maximum(size, 1)
+
+    def measured(tilt: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + count + count * count)
+            for rows in batches:
+                if len(rows):
+                    total += dual_sums(np.stack(rows["words"]), rows["target"].to_numpy(), tilt, most)
+            yield pd.DataFrame({"place": np.arange(len(total)), "part": total})
+
+        parts = sources.select("words", "target").mapInPandas(add, "place int, part double")
+        found = np.array([row[1] for row in parts.groupBy("place").agg(F.sum("part")).orderBy("place").collect()])
+        value = found[0] - wanted @ tilt + slack @ tilt**2 / 2
+        return value, found[1 : count + 1] - wanted + slack * tilt, found[count + 1 :].reshape(count, count) + np.diag(slack)
+
+    value, gradient, curvature = measured(tilt)
+    for _ in range(mix.newton_steps):
+        step = np.linalg.solve(curvature, -gradient)
+        if -gradient @ step <= 1e-9 * size.sum():
+            break
+        step /= max(1.0, np.abs(step).max() / 4)
+        following = measured(tilt + step)
+        while following[0] > value and np.abs(step).max() > 1e-6:
+            step /= 4
+            following = measured(tilt + step)
+        tilt, (value, gradient, curvature) = tilt + step, following
+    return tilt
 
 
 def rounded(rows: pd.DataFrame, most: int) -> np.ndarray:
     """Whole copies of one block's documents whose words add up to near the sum of rate * size.
 
     The largest documents are decided first, by a draw between the neighbours of
-    the rate. The rate of the rest then follows from the words still wanted, so
+    the rate. The rates of the rest are then scaled to the words still wanted, so
     smaller documents make up for larger ones.
     """
     copies = np.ones(len(rows), np.int64)
-    sizes, draws = rows["size"].to_numpy(), rows["draw"].to_numpy()
-    wanted, left = float((rows["rate"] * rows["size"]).sum()), int(sizes.sum())
+    sizes, draws, rate = (rows[name].to_numpy() for name in ("size", "draw", "rate"))
+    wanted = left = float(rate @ sizes)
     for at in np.lexsort((draws, -sizes)):
         if size := int(sizes[at]):
-            rate = min(max(wanted / left, 0.0), most)
-            copies[at] = min(most, int(rate + int(draws[at]) % 4096 / 4096))
+            scaled = min(max(rate[at] * wanted / left, 0.0), most) if left > 0 else 0.0
+            copies[at] = min(most, int(scaled + (int(draws[at]) % 4096 + 0.5) / 4096))
             wanted -= copies[at] * size
-            left -= size
+            left -= rate[at] * size
     return copies
 
 
+def language_place(units: DataFrame, mix: Mix) -> Column:
+    """The place of a row's language among those with the most words, from 0; all others share the last place."""
+    largest = units.groupBy("lang").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "lang").limit(mix.languages)
+    known = [F.when(F.col("lang").eqNullSafe(F.lit(row.lang)), at) for at, row in enumerate(largest.collect())]
+    return F.coalesce(*known, F.lit(mix.languages))
+
+
 def with_copies(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """``docs`` with a struct column ``mix``: size, source_size, target and copies.
 
-    Needs ``doc_id``, ``text`` and ``source``. A null text has no words; empty
-    documents are kept once. Null sources are a source. Rows with equal id and
-    text get equal copies. Reruns agree, as ties are broken by hashes.
-    A column already named ``mix`` is replaced.
+    Needs ``doc_id``, ``text``, ``lang`` and ``source``. A null text has no words;
+    empty documents are kept once. Null sources are a source, and null languages a
+    language. Rows with equal id, text and source get equal copies. Reruns agree, as
+    ties are broken by hashes. A column already named ``mix`` is replaced.
     """
     docs = docs.drop("mix")
     unit = F.xxhash64(F.lit(1), "doc_id", "text", "source")
-    units = docs.select(unit.alias("unit"), "source", word_count(F.col("text")).alias("size"))
-    units = saved(units.groupBy("unit").agg(F.min("source").alias("source"), F.sum("size").alias("size")), "mix-sizes")
-    sources = units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units"))
-    targets = source_targets(sources, mix).join(
-        sources.select(F.col("source").alias("_source"), "units"), F.col("source").eqNullSafe(F.col("_source"))
+    units = docs.select(unit.alias("unit"), "source", "lang", word_count(F.col("text")).alias("size"))
+    units = units.groupBy("unit").agg(F.min("source").alias("source"), F.min("lang").alias("lang"), F.sum("size").alias("size"))
+    units = saved(units, "mix-sizes")
+    place = language_place(units, mix)
+    words = [F.sum(F.when(place == at, F.col("size")).otherwise(0)).cast("double") for at in range(mix.languages + 1)]
+    sources = saved(
+        units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("units"), F.array(*words).alias("words")),
+        "mix-sources",
     )
-    rate = F.when(
-        (F.col("source_size") > 0) & (F.col("target") > 0),
-        F.exp(dual_multiplier(F.col("source_size"), F.col("target"), mix.newton_steps)),
-    ).otherwise(0.0)
-    targets = saved(
-        targets.select(
-            F.col("source").alias("_source"),
-            "source_size",
-            "target",
-            rate.alias("rate"),
-            F.ceil(F.col("units") / mix.block_rows).cast("long").alias("blocks"),
-        ),
-        "mix-targets",
+    targets = source_targets(sources.select("source", "source_size"), mix)
+    own = sources.select(F.col("source").alias("_source"), "units", "words")
+    targets = saved(targets.join(own, F.col("source").eqNullSafe(F.col("_source"))), "mix-targets")
+    tilt = language_multipliers(targets, mix)
+
+    def rate(words: pd.Series, target: pd.Series) -> pd.Series:
+        table = np.stack(words)
+        return pd.Series(list(rates(source_multipliers(table, target.to_numpy(), tilt, mix.most_copies), tilt, mix.most_copies)))
+
+    targets = targets.select(
+        "_source",
+        "source_size",
+        "target",
+        F.pandas_udf(rate, "array<double>")("words", "target").alias("rates"),
+        F.ceil(F.col("units") / mix.block_rows).cast("long").alias("blocks"),
     )
     drawn = F.xxhash64(F.lit(2), "unit")
     rated = units.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "unit", "source", "size", "source_size", "target", "rate", drawn.alias("draw"),
+        "unit", "source", "size", "source_size", "target", F.get("rates", place).alias("rate"), drawn.alias("draw"),
         F.pmod(F.xxhash64(F.lit(3), "unit"), "blocks").alias("block"),
     )
 
@@ -162,7 +245,7 @@ def mixed_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from every document when sources are mixed to weights 3, 1, 2."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
     mix = with_copies(docs)
     return mix.select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.copies"
