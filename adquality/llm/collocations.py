@@ -96,7 +96,8 @@ def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, pr
         if length == longest:
             return
         passes = (proposed.has(keys) | (fresh if done else False))[phrase]
-        old = done.has(keys)[phrase] if done else np.zeros(len(phrase), bool)
+        # A phrase that was not counted then may still seem to be in ``done``, whose bits others share.
+        old = (done.has(keys) & ~fresh)[phrase] if done else np.zeros(len(phrase), bool)
         # A longer phrase joins two that start one after the other.
         joined = np.flatnonzero(passes[:-1] & passes[1:] & (np.diff(starts) == 1))
         last = code[starts[joined] + length]

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from adquality.llm import collocations
@@ -82,5 +83,22 @@ def test_slices_share_words_and_count_each_phrase_once(monkeypatch):
     assert whole[b"a b c"] == 3 and whole[b"b a"] == 0
 
 
+def test_a_second_pass_counts_what_the_first_left_out():
+    dice = random.Random(4)
+    tokens = [dice.choice([b"a", b"b", b"c", b"d", b"e"]) for _ in range(300)]
+    # So full a table takes many phrases for proposed ones whose parts are not.
+    half = collocations.Phrases(np.random.default_rng(4).integers(0, 2**64, collocations.TABLE_WORDS, np.uint64))
+
+    def counted(proposed, done):
+        return {
+            b" ".join(tokens[at : at + length])
+            for length, places, _, _ in collocations.phrase_counts(tokens, 0, 5, 0, proposed, done) for at in places.tolist()
+        }
+
+    first, second = counted(half, None), counted(collocations.Phrases(), half)
+    assert first | second == counted(collocations.Phrases(), None)
+    assert not first & second
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
