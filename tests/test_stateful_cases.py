@@ -107,3 +107,13 @@ def test_waiting_clicks_are_not_written_again(spark, row_state, folder):
     written = [p["stateOperators"][0]["numRowsUpdated"] for p in q.recentProgress if p["numInputRows"]]
     assert len(written) == 6
     assert max(written[1:]) <= written[0] + 1
+
+
+def test_users_with_few_clicks_share_their_state(spark, row_state, folder):
+    users = 6000
+    events(spark, [(f"u{i}", i % 50, "p", "i") for i in range(users)]).coalesce(1).write.parquet(f"{folder}/many")
+    stream = spark.readStream.schema(CAPTURE_SCHEMA).parquet(f"{folder}/many")
+    q = (live.stream_ip_overflow(with_event_time(stream, "1000 seconds")).writeStream.format("memory")
+         .queryName("overflow_many").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in q.recentProgress) < users
