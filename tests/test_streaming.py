@@ -12,7 +12,7 @@ from adquality.streaming import jobs as streams
 from adquality.streaming.replay import Replay, event_sentinel
 from adquality.streaming.sources import with_event_time
 from tests.compare import normalize
-from tests.helpers import events
+from tests.helpers import events, write_tables
 
 
 def _stage_in_chunks(spark, tables, name, folder, chunks=4):
@@ -61,6 +61,26 @@ def test_burst_stream_equals_batch(spark, small_tables):
     assert normalize(got.collect()) == normalize(jobs.burst_fraud(spark, small_tables).collect())
 
 
+def test_early_clicks_take_one_join_with_its_state_on_disk(spark, folder, monkeypatch):
+    clicks = events(spark, [("u", 0, "p", "i"), ("u", 4, "p", "i"), ("v", 1, "p", "j"), (None, 1, "p", "i")])
+    displays = events(spark, [("u", 3, "p", "i"), ("v", 7, "p", "j"), (None, 1, "p", "i")], "display")
+    write_tables(folder, clicks, displays)
+    runs, run = [], Replay.run
+
+    def kept(replay):
+        runs.append((replay, run(replay)))
+        return runs[-1][1]
+
+    monkeypatch.setattr(Replay, "run", kept)
+    early = streams.stream_early_click(spark, folder)
+    assert [(r.seq, r.display_seq) for r in early.collect()] == [(0, 0)]
+    (replay, progress), = runs
+    assert [(r.seq, r.display_seq) for r in replay.read("clean").collect()] == [(1, 0)]
+    joins = [(p["name"], one["customMetrics"]) for p in progress for one in p["stateOperators"]]
+    assert len({name for name, _ in joins}) == 1
+    assert all(any(metric.startswith("rocksdb") for metric in metrics) for _, metrics in joins)
+
+
 def test_a_clock_in_the_future_does_not_silence_the_rules(spark, folder):
     """A made-up click from a far year arrives one batch before a burst."""
     path = f"{folder}/{CLICKS}.parquet"
