@@ -216,11 +216,12 @@ def ingest_topic_events(spark: SparkSession, tables: str, max_files_per_trigger:
 def compact_event_store(spark: SparkSession, tables: str, chunks: int = 8, merge_every: int = 3) -> DataFrame:
     """Small-file care of the event tables: ingest in many batches, merged every few, with an account of all offsets.
 
-    The records are first laid out in ``chunks`` files, one for each batch.
+    The records are first laid out for ``chunks`` batches, each in as many files as the cluster reads at once.
     """
-    replay = Replay(spark, "compact_event_store", max_files_per_trigger=1)
+    files = spark.sparkContext.defaultParallelism
+    replay = Replay(spark, "compact_event_store", max_files_per_trigger=files)
     staged, out, ledger = replay.path("staged"), replay.path("out"), replay.path("ledger")
-    topics.read_topic_records(spark, tables, schema.TOPIC_RECORDS).repartition(chunks).write.parquet(staged)
+    topics.read_topic_records(spark, tables, schema.TOPIC_RECORDS).repartition(chunks * files).write.parquet(staged)
     ingest, made = live.event_tables(spark, out, ledger), set()
 
     def update(batch: DataFrame, number: int) -> None:
@@ -270,7 +271,7 @@ def archive_capture(spark: SparkSession, tables: str, max_files_per_trigger: int
         out = out.option("partitionOverwriteMode", "dynamic").option("timestampFormat", ARCHIVE_TIME_FORMAT)
         out.json(replay.path("out", "archive"))
 
-    once = live.once_per_record(spark, replay.path("ledger", "archive"), write)
+    once = live.once_per_record(replay.path("ledger", "archive"), write)
     replay.each_batch("archive", _records(replay, tables), once)
     replay.replay()
     archived = replay.read("archive", fmt="json", schema=ARCHIVE_SCHEMA, timestampFormat=ARCHIVE_TIME_FORMAT)
@@ -320,7 +321,7 @@ def live_fraud_logs(spark: SparkSession, tables: str, max_files_per_trigger: int
     replay = Replay(spark, "live_fraud_logs", max_files_per_trigger)
     records, blocklist, logs = _records(replay, tables), _blocklist(spark, tables), replay.path("out", "detection")
     _ingest(replay, records)
-    replay.each_batch("logs", records, live.once_per_record(spark, replay.path("ledger", "logs"), live.fraud_logs(spark, blocklist, logs)))
+    replay.each_batch("logs", records, live.once_per_record(replay.path("ledger", "logs"), live.fraud_logs(spark, blocklist, logs)))
     replay.replay()
     return live.read_fraud_logs(spark, logs)
 
@@ -328,7 +329,7 @@ def live_fraud_logs(spark: SparkSession, tables: str, max_files_per_trigger: int
 # ---------------------------------------------------------------- results that take late events in
 
 def _each_record_once(replay: Replay, tables: str, name: str, update: live.BatchWriter) -> None:
-    replay.each_batch(name, _records(replay, tables), live.once_per_record(replay.spark, replay.path("ledger", name), update))
+    replay.each_batch(name, _records(replay, tables), live.once_per_record(replay.path("ledger", name), update))
     replay.replay()
 
 
@@ -397,7 +398,7 @@ def live_ingest_health(spark: SparkSession, tables: str, max_files_per_trigger:
     replay = Replay(spark, "live_ingest_health", max_files_per_trigger)
     out = replay.path("out")
     once = live.once_per_record(
-        spark, replay.path("ledger"), lambda new, number: batches.put(results.arrivals_of(new), f"{out}/arrivals", number)
+        replay.path("ledger"), lambda new, number: batches.put(results.arrivals_of(new), f"{out}/arrivals", number)
     )
 
     def update(batch: DataFrame, number: int) -> None:

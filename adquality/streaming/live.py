@@ -9,6 +9,7 @@ logs each detector's fraud events as text lines.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ EVENT_SCHEMAS = {"clicks": EVENTS, "displays": EVENTS, "quarantine": f"{LEDGER},
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def once_per_record(spark: SparkSession, ledger: str, write: BatchWriter) -> BatchWriter:
+def once_per_record(ledger: str, write: BatchWriter) -> BatchWriter:
     """Gives ``write`` each record of a stream once by (topic, partition, offset), however late it comes.
 
     The table at ``ledger`` keeps the ids of earlier batches. A batch is compared
@@ -45,7 +46,8 @@ def once_per_record(spark: SparkSession, ledger: str, write: BatchWriter) -> Bat
         batch = batch.persist()
         try:
             least, most = batch.agg(F.min("offset"), F.max("offset")).first()
-            seen = stored_table(spark, ledger, LEDGER)
+            # In any other session the decoded records aren't found in the cache, and are decoded for each table.
+            seen = stored_table(batch.sparkSession, ledger, LEDGER)
             seen = seen.where((F.col("batch") < number) & F.col("offset").between(least, most))
             new = batch.dropDuplicates(RECORD_ID).join(seen, RECORD_ID, "left_anti")
             write(new, number)
@@ -62,7 +64,13 @@ def merge_event_tables(spark: SparkSession, folder: str, ledger: str, rows_per_f
     Ingest may go on meanwhile. Readers should use ``read_event_table``.
     """
     tables = {f"{folder}/{name}": schema for name, schema in EVENT_SCHEMAS.items()} | {ledger: LEDGER}
-    return [old for path, schema in tables.items() for old in merge_batches(spark, path, schema, RECORD_ID, rows_per_file)]
+
+    def merge(table: tuple[str, str]) -> list[str]:
+        return merge_batches(spark, *table, RECORD_ID, rows_per_file)
+
+    # A table is written by as many tasks as it gets files; side by side, the tables keep more of the cluster busy.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        return [old for replaced in pool.map(merge, tables.items()) for old in replaced]
 
 
 def read_event_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,7 +94,7 @@ def event_tables(spark: SparkSession, folder: str, ledger: str) -> BatchWriter:
         finally:
             decoded.unpersist()
 
-    return once_per_record(spark, ledger, write)
+    return once_per_record(ledger, write)
 
 
 def _logged_columns(clicks: DataFrame) -> list[str]:
@@ -158,7 +166,7 @@ def start(records: DataFrame, blocklist: DataFrame, folder: str, **trigger) -> l
     spark = records.sparkSession
     writers = {
         "ingest": event_tables(spark, folder, f"{folder}/ledger"),
-        "detection": once_per_record(spark, f"{folder}/detection_ledger", fraud_logs(spark, blocklist, f"{folder}/detection")),
+        "detection": once_per_record(f"{folder}/detection_ledger", fraud_logs(spark, blocklist, f"{folder}/detection")),
     }
     queries = []
     for name, write in writers.items():
