@@ -6,10 +6,15 @@ proposed, but whose parts all are. If a border phrase turns out to be frequent,
 sample has missed it and perhaps longer ones, so another pass counts what such
 phrases newly admit, at all lengths, and then nothing is missed.
 
-Until then phrases are known by a hash, which is much shorter. A last pass counts
-the frequent ones by their words, so the result is exact. Texts learn which phrases
-are meant from a bit table of fixed size. A phrase that is taken for another there
-is only counted in vain.
+Words are counted by their text, phrases by two 64-bit keys: those of the phrase
+without its last word (head) and without its first (tail). Phrases of different
+words can only be taken for one if two such keys agree by chance at once, or the
+hashes of two words. The frequent phrases are spelled from their heads and tails in
+the end. So their texts are never gathered from all over the corpus, which would
+take more rows for each text the more phrases are frequent.
+
+Texts learn which phrases are proposed from a bit table of fixed size. A phrase that
+is taken for another there is only counted in vain.
 """
 
 from __future__ import annotations
@@ -36,8 +41,9 @@ BETWEEN_WORDS = re.compile(rb"[ \t\xff]")
 SLICE_BYTES = 1_000_000
 #: The bit table takes 2^23 bytes.
 TABLE_WORDS = 1 << 20
-KEY_COUNTS = "words long, key long, n long"
-PHRASE_COUNTS = "lang string, phrase string, words long, n long"
+#: What tells phrases apart. Only words have a language and a text here.
+PHRASE = ("lang", "word", "words", "head", "tail")
+PHRASE_COUNTS = "lang string, word string, words long, head long, tail long, n long"
 
 
 # ---------------------------------------------------------------- counting in texts
@@ -54,6 +60,12 @@ class Phrases:
         return self.bits[keys >> np.uint64(44)] >> (keys & np.uint64(63)) & np.uint64(1) == 1
 
 
+def joined_keys(head: np.ndarray, tail: np.ndarray) -> np.ndarray:
+    """The keys of phrases, from the keys of their heads and tails; a word has its hash as head and no tail."""
+    keys = head * np.uint64(0x9E3779B97F4A7C15) + tail
+    return (keys ^ keys >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def token_slices(text: bytes, overlap: int) -> Iterator[tuple[list[bytes], int]]:
     """The words and piece ends of ``text``, a few megabytes at a time.
 
@@ -71,7 +83,7 @@ def token_slices(text: bytes, overlap: int) -> Iterator[tuple[list[bytes], int]]
 
 def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, proposed: Phrases,
                   done: Phrases | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length, the phrases to count: where each stands, its key and how often it occurs.
+    """For each length, the phrases to count: where each stands, its head and tail, and how often it occurs.
 
     Those are all words, and all phrases of which both parts, without the last and
     without the first word, are ``proposed``. Phrases that were counted when
@@ -81,20 +93,21 @@ def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, pr
     """
     coded = pa.array(tokens, pa.binary()).dictionary_encode()
     code, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-    word_keys = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in words], np.uint64)
+    hashes = np.array([xxhash.xxh3_64_intdigest(word, seed) for word in words], np.uint64)
     starts = np.flatnonzero(code != (words.index(END) if END in words else -1))
-    phrase, keys = code[starts], word_keys
+    phrase, ends = code[starts], np.stack([hashes, np.zeros_like(hashes)])
     fresh = np.full(len(words), done is None)
     for length in range(1, longest + 1):
-        # Here ``phrase`` numbers the phrase at each start, ``keys`` and ``fresh`` go by that number.
+        # Here ``phrase`` numbers the phrase at each start, ``ends`` and ``fresh`` go by that number.
         own = starts + length - 1 >= counted
-        n = np.bincount(phrase[own], minlength=len(keys))
+        n = np.bincount(phrase[own], minlength=len(fresh))
         chosen = np.flatnonzero(fresh & (n > 0))
-        example = np.zeros(len(keys), np.int64)
+        example = np.zeros(len(fresh), np.int64)
         example[phrase] = starts
-        yield length, example[chosen], keys[chosen], n[chosen]
+        yield length, example[chosen], ends[:, chosen], n[chosen]
         if length == longest:
             return
+        keys = joined_keys(*ends)
         passes = (proposed.has(keys) | (fresh if done else False))[phrase]
         # A phrase that was not counted then may still seem to be in ``done``, whose bits others share.
         old = (done.has(keys) & ~fresh)[phrase] if done else np.zeros(len(phrase), bool)
@@ -104,8 +117,8 @@ def phrase_counts(tokens: list[bytes], counted: int, longest: int, seed: int, pr
         pair, distinct = pd.factorize(phrase[joined] * len(words) + last)
         fresh = np.ones(len(distinct), bool)
         fresh[pair] = ~(old[joined] & old[joined + 1]) if done else True
-        keys = keys[distinct // len(words)] * np.uint64(0x9E3779B97F4A7C15) + word_keys[distinct % len(words)]
-        keys = (keys ^ keys >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+        ends = np.zeros((2, len(distinct)), np.uint64)
+        ends[:, pair] = keys[phrase[joined]], keys[phrase[joined + 1]]
         starts, phrase = starts[joined], pair
 
 
@@ -115,46 +128,55 @@ def slices_by_language(batches: Iterator[pa.RecordBatch], overlap: int) -> Itera
         texts: dict[str, list[bytes]] = {}
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
             texts.setdefault(lang, []).append(text)
-        for lang, of in texts.items():
+        for lang in list(texts):
             seed = xxhash.xxh3_64_intdigest(lang.encode())
-            for tokens, counted in token_slices(END.join(of).translate(PIECES), overlap):
+            for tokens, counted in token_slices(END.join(texts.pop(lang)).translate(PIECES), overlap):
                 yield lang, seed, tokens, counted
 
 
-def key_counter(longest: int, proposed, done):
-    """Counts phrases by key; ``proposed`` and ``done`` are broadcast bit tables or None."""
+def key_counter(longest: int):
+    """Counts all phrases by key alone, which is enough to propose them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = Phrases(proposed and proposed.value), Phrases(done.value) if done else None
         for _, seed, tokens, counted in slices_by_language(batches, longest - 1):
-            for length, _, keys, n in phrase_counts(tokens, counted, longest, seed, now, before):
-                yield pa.RecordBatch.from_pydict({"words": np.full(len(n), length), "key": keys.view(np.int64), "n": n})
+            for _, _, ends, n in phrase_counts(tokens, counted, longest, seed, Phrases(), None):
+                yield pa.RecordBatch.from_pydict({"key": joined_keys(*ends).view(np.int64), "n": n})
 
     return count
 
 
-def phrase_counter(longest: int, frequent):
-    """Counts the ``frequent`` phrases by their words, and under an empty phrase all words of a language."""
+def phrase_counter(longest: int, proposed, done):
+    """Counts phrases, and as one of no words all words of a language.
+
+    ``proposed`` is a broadcast bit table, ``done`` another or None.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = Phrases(frequent.value)
+        now, before = Phrases(proposed.value), Phrases(done.value) if done else None
         for lang, seed, tokens, counted in slices_by_language(batches, longest - 1):
-            for length, places, keys, n in phrase_counts(tokens, counted, longest, seed, wanted, None):
-                own = wanted.has(keys)
-                phrases = [b" ".join(tokens[at : at + length]) for at in places[own].tolist()]
-                lengths, counts = np.full(len(phrases), length), n[own]
+            for length, places, ends, n in phrase_counts(tokens, counted, longest, seed, now, before):
+                langs = texts = pa.nulls(len(n), pa.string())
+                lengths = np.full(len(n), length)
                 if length == 1:
-                    phrases, lengths, counts = [*phrases, b""], np.append(lengths, 0), np.append(counts, n.sum())
-                yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(phrases), pa.string()),
-                    "phrase": pa.array(phrases, pa.binary()).cast(pa.string()),
-                    "words": lengths,
-                    "n": counts,
-                })
+                    texts = pa.array([*(tokens[at] for at in places.tolist()), b""], pa.binary()).cast(pa.string())
+                    langs = pa.array([lang] * len(texts), pa.string())
+                    lengths, n = np.append(lengths, 0), np.append(n, n.sum())
+                    ends = np.pad(ends, ((0, 0), (0, 1)))
+                head, tail = ends.view(np.int64)
+                yield pa.RecordBatch.from_pydict(
+                    {"lang": langs, "word": texts, "words": lengths, "head": head, "tail": tail, "n": n}
+                )
 
     return count
 
 
+def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds to counted phrases the keys that they have as heads and tails of longer ones."""
+    for batch in batches:
+        head, tail = (batch.column(name).to_numpy().view(np.uint64) for name in ("head", "tail"))
+        yield batch.append_column("key", pa.array(joined_keys(head, tail).view(np.int64)))
+
+
 # ---------------------------------------------------------------- mining on Spark
 
 def bits_of(phrases: DataFrame) -> np.ndarray:
@@ -166,6 +188,20 @@ def bits_of(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
+def spelled(found: DataFrame, longest: int) -> DataFrame:
+    """The phrases of ``found`` by their words. With a phrase, its head and tail must be there too."""
+    shorter = found.where("words < 2").select("lang", F.col("word").alias("phrase"), "words", "n", "key", F.col("word").alias("last"))
+    phrases = shorter.drop("key", "last")
+    for length in range(2, longest + 1):
+        heads = shorter.select("lang", F.col("key").alias("head"), F.col("phrase").alias("before"))
+        tails = shorter.select("lang", F.col("key").alias("tail"), "last")
+        longer = found.where(F.col("words") == length).drop("lang").join(heads, "head").join(tails, ["lang", "tail"])
+        phrase = F.concat_ws(" ", "before", "last").alias("phrase")
+        shorter = saved(longer.select("lang", phrase, "words", "n", "key", "last"), "spelled-phrases")
+        phrases = phrases.union(shorter.drop("key", "last"))
+    return phrases
+
+
 def frequent_phrases(texts: DataFrame, min_count: int, longest: int, sample: float) -> DataFrame:
     """All phrases of ``texts`` (lang, text) that occur ``min_count`` times or more, with their counts.
 
@@ -173,22 +209,24 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, sample: flo
     """
     spark = texts.sparkSession
 
-    def keys(rows: DataFrame, proposed, done, least: int) -> DataFrame:
-        counts = rows.mapInArrow(key_counter(longest, proposed, done), KEY_COUNTS)
-        return counts.groupBy("words", "key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    def counted(proposed, done) -> DataFrame:
+        counts = texts.mapInArrow(phrase_counter(longest, proposed, done), PHRASE_COUNTS)
+        counts = counts.groupBy(*PHRASE).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        return counts.mapInArrow(with_keys, f"{PHRASE_COUNTS}, key long")
 
     # What occurs min_count times is in the sample this often, but for three standard deviations.
     expected = sample * min_count
     least = max(1, math.floor(expected - 3 * math.sqrt(expected)))
-    extended = F.col("words") < longest
-    bits = bits_of(keys(texts.sample(sample, seed=1), None, None, least).where(extended))
+    # The longest phrases need no proposal, as nothing extends them.
+    sampled = texts.sample(sample, seed=1).mapInArrow(key_counter(longest - 1), "key long, n long")
+    bits = bits_of(sampled.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     proposed = spark.sparkContext.broadcast(bits)
-    found = saved(keys(texts, proposed, None, min_count), "frequent-phrases")
-    frequent, more = bits_of(found), bits | bits_of(found.where(extended))
+    found = saved(counted(proposed, None), "frequent-phrases")
+    more = bits | bits_of(found.where(F.col("words").between(1, longest - 1)))
     if (more != bits).any():
-        frequent |= bits_of(keys(texts, spark.sparkContext.broadcast(more), proposed, min_count))
-    counts = texts.mapInArrow(phrase_counter(longest, spark.sparkContext.broadcast(frequent)), PHRASE_COUNTS)
-    return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        missed = counted(spark.sparkContext.broadcast(more), proposed).where("words > 1")
+        found = found.union(saved(missed, "missed-phrases"))
+    return spelled(found, longest)
 
 
 def collocations(

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from adquality.llm import collocations
+from adquality.session import session_settings
 
 
 def made_up_texts(seed=3):
@@ -100,5 +101,40 @@ def test_a_second_pass_counts_what_the_first_left_out():
     assert not first & second
 
 
+def test_rows_of_each_pass_grow_with_the_texts(spark, monkeypatch):
+    """Four times the texts make more phrases frequent, but no pass may return more rows for each text then."""
+    dice = random.Random(5)
+    # Made-up words, each of them frequent, while their pairs are so only in four copies.
+    text = " ".join(dice.choice("abcdefghij") for _ in range(4000))
+    frame, made = type(spark.range(1)), []
+    plain = frame.mapInArrow
+
+    def measured(rows, step, *args, **settings):
+        if rows.columns != ["lang", "text"]:
+            return plain(rows, step, *args, **settings)
+        made.append(total := spark.sparkContext.accumulator(0))
+
+        def run(batches):
+            for batch in step(batches):
+                total.add(batch.num_rows)
+                yield batch
+
+        return plain(rows, run, *args, **settings)
+
+    monkeypatch.setattr(frame, "mapInArrow", measured)
+
+    def rows_made(copies):
+        made.clear()
+        texts = spark.createDataFrame([("en", text)] * copies, "lang string, text string").repartition(copies)
+        # One text for each batch, however the copies are dealt.
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+            found = collocations.frequent_phrases(texts, 100, 2, 1.0).count()
+        return found, [total.value for total in made]
+
+    (few, once), (many, four_times) = rows_made(1), rows_made(4)
+    assert many > 5 * few
+    assert len(once) == len(four_times) and all(b <= 4 * a for a, b in zip(once, four_times))
+
+
 def test_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
