billing_adjustments: bill only users of newly listed addresses again

Symptom: Two full ledgers were made and compared, although few impressions change their billing.
Evidence: 94 MB were shuffled for 7 MB of captures; both ledgers shuffled all displays and all clicks several times.
Fix: The rules judge each user apart, so only users with a click from a newly listed address are billed again, with the displays they clicked. Spark picks the joins by the size of the stored users.
Effect: at 1 GB of input CPU 928 -> 232 s, shuffle 10.54 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 0.86 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 336 -> 244 MB; at 6 GB of input CPU 3708 -> 805 s, shuffle 63.37 -> 9.46 GB, spill 0.00 -> 0.00 GB, read 16.76 -> 5.25 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 336 -> 144 MB; with hot keys, at 1 GB of input CPU 767 -> 764 s, shuffle 8.85 -> 6.87 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.43 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 210 -> 268 MB.

@@ -225,19 +225,23 @@ def ctr_restatement(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- clicks and displays
 
-def _billed(spark: SparkSession, tables: str, blocklist: DataFrame) -> DataFrame:
-    clean = cleaning.clean_clicks_lossless(_clicks(spark, tables).dropDuplicates(["seq"]), blocklist)
-    return saved(attribution.billable_clicks(clean, _displays(spark, tables)), "billable_clicks")
+def _billed(clicks: DataFrame, displays: DataFrame, blocklist: DataFrame) -> DataFrame:
+    clean = cleaning.clean_clicks_lossless(clicks.dropDuplicates(["seq"]), blocklist)
+    return saved(attribution.billable_clicks(clean, displays), "billable_clicks")
 
 
 def billable_clicks(spark: SparkSession, tables: str) -> DataFrame:
     """Clean clicks to charge for, each impression once, written as a table and read back."""
-    return _billed(spark, tables, _blocklist(spark, tables))
+    return _billed(_clicks(spark, tables), _displays(spark, tables), _blocklist(spark, tables))
 
 
 def billing_adjustments(spark: SparkSession, tables: str) -> DataFrame:
     """Refunds and late charges once the heavy addresses count as blocked, written as a table and read back."""
-    before, after = (_billed(spark, tables, blocklist) for blocklist in (_blocklist(spark, tables), refresh_blocklist(spark, tables)))
+    listed, refreshed = _blocklist(spark, tables), refresh_blocklist(spark, tables)
+    clicks, displays = attribution.events_to_bill_again(
+        _clicks(spark, tables), _displays(spark, tables), refreshed.join(listed, "ip", "left_anti")
+    )
+    before, after = (_billed(clicks, displays, blocklist) for blocklist in (listed, refreshed))
     return saved(attribution.billing_adjustments(before, after), "billing_adjustments")
 
 
